@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+
+Each entry reads the tables as views named after them.  A message is valid
+when its value is UTF-8 JSON with a string ``text`` and an object
+``metadata`` whose values are arrays of strings; copies of one position
+count once.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
