@@ -37,7 +37,11 @@ def with_validation(messages: DataFrame) -> DataFrame:
     ``text`` and ``metadata`` are set only for valid messages.
     """
     value = F.col("value")
-    parsed = messages.withColumn("_v", _parsed(value))
+    # The parsed value comes out of a one-row generator.  Filters on the
+    # validation result are then evaluated above it instead of being pushed
+    # down and inlined, which would parse the same value once per reference
+    # (and, below a repartition, inside the scan task).
+    parsed = messages.select("*", F.inline_outer(F.array(F.struct(_parsed(value).alias("_v")))))
     v = F.col("_v")
     text_v = F.variant_get(v, "$.text", "variant")
     meta = F.try_variant_get(v, "$.metadata", "map<string,variant>")

@@ -91,7 +91,7 @@ def keyword_search(messages: DataFrame, words: Sequence[str]) -> DataFrame:
     recs = valid_records(messages, "key").select(
         *MESSAGE_ID, "key", metadata_value("metadata", "resourceName").alias("resource_name"),
         tokenize("text").alias("t"))
-    found = recs.where(F.forall(wanted_arr, lambda w: F.array_contains(F.col("t"), w)))
+    found = recs.where(F.size(F.array_except(wanted_arr, F.col("t"))) == 0)
     scored = found.select(*MESSAGE_ID, "key", "resource_name",
                           F.size(F.filter("t", lambda x: F.array_contains(wanted_arr, x)))
                           .cast("bigint").alias("hits"))

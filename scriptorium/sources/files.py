@@ -20,9 +20,11 @@ from scriptorium.schemas import FILES
 
 
 def read_file_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored table of scanned files."""
+    """A stored table of scanned files, spread over the cluster when the
+    scan alone would give too few tasks for parsing."""
+    from scriptorium.sources.topic import spread
     df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FILES.fields])
+    return spread(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FILES.fields]), ["path"])
 
 
 def read_directory(spark: SparkSession, directory: str, max_file_bytes: int | None = None) -> DataFrame:

@@ -35,6 +35,17 @@ def _kafka_columns(df: DataFrame) -> DataFrame:
                     .withColumnRenamed("timestampType", "timestamp_type"))
 
 
+def spread(df: DataFrame, keys: list[str], min_partitions: int | None = None) -> DataFrame:
+    """Hash-partitions a scan on ``keys`` when it yields fewer partitions than
+    the cluster has cores (a table stored as one large row group is read by
+    a single task).  Wide scans are left as they are: there the scan itself
+    spreads the work and an extra shuffle of raw rows would only cost."""
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want, *keys)
+    return df
+
+
 def offset_range_filter(start: Mapping[int, int] | None = None,
                         end: Mapping[int, int] | None = None) -> Column:
     """Predicate for per-partition offset bounds: start inclusive, end
@@ -56,7 +67,8 @@ def read_topic(spark: SparkSession, path: str | None = None, *,
 
     Offset bounds become a filter on ``partition`` and ``offset``, which the
     Parquet reader pushes down to skip row groups; on Kafka they become the
-    source's starting and ending offsets.
+    source's starting and ending offsets.  A narrow Parquet scan is spread
+    over the cluster (see ``spread``).
     """
     if bootstrap_servers:
         import json
@@ -71,7 +83,9 @@ def read_topic(spark: SparkSession, path: str | None = None, *,
     df = _conform(spark.read.parquet(path))
     if start or end:
         df = df.where(offset_range_filter(start, end))
-    return df
+    # Partitioning on the message position also puts every copy of a
+    # message in one task, so later de-duplication needs no further shuffle.
+    return spread(df, ["topic", "partition", "offset"])
 
 
 def stream_topic_source(spark: SparkSession, path: str | None = None, *,
