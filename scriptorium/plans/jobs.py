@@ -11,12 +11,10 @@ read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scriptorium.functions.dates import doc_year as year_of
 from scriptorium.functions.metadata import metadata_value as first_value
 from scriptorium.functions.metadata import render_record as render
-from scriptorium.functions.text import tokenize as split_words
 from scriptorium.operators import extract, files as file_ops, messages as msg, offsets, stats, words
 from scriptorium.plans import ingest, report
 from scriptorium.schemas import DEFAULT_KEY, DEFAULT_TOPIC, MESSAGE_ID

@@ -6,7 +6,6 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from scriptorium.functions.metadata import media_type
 from scriptorium.operators import stats, words
 from scriptorium.plans import report
 from scriptorium.sources.topic import read_topic
