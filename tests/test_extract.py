@@ -53,6 +53,7 @@ def _files():
         "latin.txt": bytes([0x63, 0x61, 0x66, 0xE9]),
         "bom.txt": b"\xef\xbb\xbfbom text",
         "utf16.txt": b"\xff\xfe" + "wide é".encode("utf-16-le"),
+        "broken16.txt": b"\xff\xfe" + "ab".encode("utf-16-le") + b"\x00\xd8" + b"c",
         "page.html": HTML.encode(),
         "rec.xml": b'<?xml version="1.0"?><r><creator>X Y</creator><modified>2021-01-01T00:00:00Z</modified>'
                    b'<body>xml body</body></r>',
@@ -83,6 +84,7 @@ def test_extract_documents(spark):
     assert out["latin.txt"].text == "café"
     assert out["bom.txt"].text == "bom text"
     assert out["utf16.txt"].text == "wide é"
+    assert out["broken16.txt"].text.startswith("ab") and out["broken16.txt"].error is None
     assert out["long.txt"].text == "word " * 30000
     assert out["empty.txt"].text == "" and out["empty.txt"].error is None
     assert out["page.html"].text.split() == ["Home", "&", "more", "onetwo", "three", "four", "©"]
