@@ -315,6 +315,11 @@ def upsert_document_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.read_archive(spark, out)
 
 
+def search_archive(spark: SparkSession, tables_dir: str, keywords=DEFAULT_KEYWORDS) -> DataFrame:
+    """Keyword search over the current record of every file path."""
+    return archive.search_archive(archive.build_archive(_messages(spark, tables_dir)), list(keywords))
+
+
 # --- streams ----------------------------------------------------------------
 
 def stream_topic(spark: SparkSession, tables_dir: str, starting: str = "earliest") -> DataFrame:
