@@ -22,8 +22,10 @@ def build_session(master: str | None = None, app_name: str = "scriptorium",
     """Create (or fetch) a session with the settings these jobs are written for.
 
     UTC session time, adaptive execution with partition coalescing and skew
-    joins, Arrow transfer for the Python extraction step, RocksDB state for
-    streaming deduplication, and no web UI.
+    joins, Arrow transfer for the Python extraction step with batches capped
+    at 256 rows and 64 MiB, RocksDB state for streaming deduplication, and
+    no web UI.  Sessions built elsewhere should carry the same Arrow caps
+    before extracting large files.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,7 +36,10 @@ def build_session(master: str | None = None, app_name: str = "scriptorium",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Files travel to the parser in Arrow batches; cap them by rows and by
+        # bytes so a run of large documents never builds a huge batch.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
