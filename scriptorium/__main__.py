@@ -34,7 +34,7 @@ def _ingest(spark, args) -> None:
 def _report(spark, args, topic: str) -> None:
     trigger = {"processingTime": "1 second"} if args.live else None
     stream_document_statistics(spark, topic, f"{args.out}/stats", f"{args.out}/checkpoint",
-                               trigger=trigger, report=True)
+                               trigger=trigger, report=True, bootstrap_servers=args.bootstrap_servers)
 
 
 def main(argv: list[str] | None = None) -> None:
