@@ -35,14 +35,18 @@ def _kafka_columns(df: DataFrame) -> DataFrame:
                     .withColumnRenamed("timestampType", "timestamp_type"))
 
 
-def spread(df: DataFrame, keys: list[str], min_partitions: int | None = None) -> DataFrame:
-    """Hash-partitions a scan on ``keys`` when it yields fewer partitions than
-    the cluster has cores (a table stored as one large row group is read by
-    a single task).  Wide scans are left as they are: there the scan itself
-    spreads the work and an extra shuffle of raw rows would only cost."""
+def spread(df: DataFrame, keys: list[str] | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Repartitions a scan that yields fewer partitions than the cluster has
+    cores (a table stored as one large row group is read by a single task).
+    Wide scans are left as they are: there the scan itself spreads the work
+    and an extra shuffle of raw rows would only cost.
+
+    Without ``keys`` rows are dealt round-robin, which stays even when many
+    rows share a key; Spark sorts before dealing, so a retried task gets the
+    same rows.  ``keys`` hash-partitions instead, for unique keys only."""
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
-        return df.repartition(want, *keys)
+        return df.repartition(want, *keys) if keys else df.repartition(want)
     return df
 
 
@@ -83,9 +87,9 @@ def read_topic(spark: SparkSession, path: str | None = None, *,
     df = _conform(spark.read.parquet(path))
     if start or end:
         df = df.where(offset_range_filter(start, end))
-    # Partitioning on the message position also puts every copy of a
-    # message in one task, so later de-duplication needs no further shuffle.
-    return spread(df, ["topic", "partition", "offset"])
+    # Round-robin, not by position: the copies of one message may be a large
+    # share of all rows and must not land in a single task.
+    return spread(df)
 
 
 def stream_topic_source(spark: SparkSession, path: str | None = None, *,
