@@ -216,3 +216,14 @@ def test_malformed_dates(spark, tables):
            and brute.doc_year(brute.first(r["metadata"], "date")) is None}
     got = {(r.partition, r.offset) for r in stats.malformed_dates(_m(spark, tables)).collect()}
     assert got == exp
+
+
+def test_number_rows_spans_partitions(spark):
+    from pyspark.sql import Window
+
+    from scriptorium.operators.ordering import number_rows
+    rows = [("hot" if i % 3 else f"g{i % 7}", i, f"w{i:05d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, i int, w string")
+    got = number_rows(df.repartition(5), ["g"], [F.col("w")]).collect()
+    ref = df.withColumn("line", F.row_number().over(Window.partitionBy("g").orderBy("w"))).collect()
+    assert sorted((r.g, r.w, r.line) for r in got) == sorted((r.g, r.w, r.line) for r in ref)
