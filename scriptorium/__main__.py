@@ -23,7 +23,7 @@ from scriptorium.streaming.topic import stream_document_statistics
 
 
 def _ingest(spark, args) -> None:
-    files = read_directory(spark, args.input, max_file_bytes=args.max_file_bytes)
+    files = read_directory(spark, args.input, max_file_bytes=args.max_file_bytes, direct_only=True)
     recs = ingest_files(files, args.input, f"{args.out}/dump", f"{args.out}/topic",
                         bootstrap_servers=args.bootstrap_servers)
     failed = recs.where("error IS NOT NULL")

@@ -27,16 +27,33 @@ def read_file_table(spark: SparkSession, path: str) -> DataFrame:
     return spread(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FILES.fields]), ["path"])
 
 
-def read_directory(spark: SparkSession, directory: str, max_file_bytes: int | None = None) -> DataFrame:
+def _qualified_uri(spark: SparkSession, directory: str) -> str:
+    """The folder as Spark writes file URIs: scheme included, percent-encoded."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(directory)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = fs.makeQualified(hpath).toUri().toString().rstrip("/")
+    # Local files are written "file:/..." in file metadata, never "file:///...".
+    return "file:/" + uri[len("file:///"):] if uri.startswith("file:///") else uri
+
+
+def read_directory(spark: SparkSession, directory: str, max_file_bytes: int | None = None,
+                   direct_only: bool = False) -> DataFrame:
     """Files under ``directory`` (any depth) as rows with their bytes.
 
     ``recursiveFileLookup`` keeps partition-like folder names such as
     ``k=v`` from hiding the top-level files.  ``max_file_bytes`` drops files
     larger than one task should hold before their bytes are read.
+    ``direct_only`` keeps only the folder's direct children, filtering on the
+    file metadata column so nested files are pruned before any byte is
+    read (a filter on ``path`` would still read them).
     """
     df = (spark.read.format("binaryFile")
           .option("recursiveFileLookup", "true")
           .load(directory))
+    if direct_only:
+        parent = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
+        df = df.where(parent == F.lit(_qualified_uri(spark, directory)))
     if max_file_bytes is not None:
         df = df.where(F.col("length") <= max_file_bytes)
     return df.select(F.col("path"), F.col("modificationTime").alias("modification_time"),

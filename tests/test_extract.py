@@ -136,6 +136,9 @@ def test_real_directory_ingest(spark, scratch):
     os.symlink(root / "a.txt", root / "link.txt")
     files = read_directory(spark, str(root))
     directory = "file:" + str(root)
+    direct = read_directory(spark, str(root), direct_only=True)
+    assert sorted(r.path for r in direct.select("path").collect()) == sorted(
+        r.path for r in regular_files(files, directory).select("path").collect())
     recs = ingest.ingest_files(files, directory, f"{scratch}/dump", f"{scratch}/topic")
     rows = {r.resource_name: r for r in recs.collect()}
     expected = {n for n, b in _files().items() if b} | {"link.txt"}
