@@ -50,47 +50,58 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- files --------------------------------------------------------------
 
 def scan_directory(spark: SparkSession, tables_dir: str, directory: str = INBOX) -> DataFrame:
+    """Files a scan of the folder sees (any depth), hidden, underscore and empty files skipped."""
     return scan(_files(spark, tables_dir), directory)
 
 
 def regular_files(spark: SparkSession, tables_dir: str, directory: str = INBOX) -> DataFrame:
+    """The folder's direct children among the scanned files, with their base name."""
     return direct_children(_files(spark, tables_dir), directory)
 
 
 def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full text (or an error) of every file, type detected from the bytes."""
     return extract.extract_text(_files(spark, tables_dir))
 
 
 def extract_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name, size, media type and embedded properties of every file."""
     return extract.extract_metadata(_files(spark, tables_dir))
 
 
 def extract_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text and metadata of every file from one pass over its bytes."""
     return extract.extract_documents(_files(spark, tables_dir))
 
 
 def quarantine_failed_extractions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose extraction fails, with the reason."""
     return file_ops.quarantine_failed_extractions(_files(spark, tables_dir))
 
 
 def extraction_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes per extraction outcome and extension."""
     return file_ops.extraction_error_summary(_files(spark, tables_dir))
 
 
 def file_inventory_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folder: files, bytes, skipped and unreadable files, newest change."""
     return file_ops.file_inventory_by_folder(_files(spark, tables_dir))
 
 
 def incremental_ingest(spark: SparkSession, tables_dir: str, directory: str = INBOX) -> DataFrame:
+    """Eligible files of the folder never published or changed since publishing."""
     return file_ops.incremental_ingest(_files(spark, tables_dir), _messages(spark, tables_dir), directory)
 
 
 def ingest_directory(spark: SparkSession, tables_dir: str, directory: str = INBOX) -> DataFrame:
+    """Ingest the folder: records returned, good ones dumped and published."""
     out = fresh_dir(spark, "ingest")
     return ingest.ingest_files(_files(spark, tables_dir), directory, f"{out}/dump", f"{out}/topic")
 
 
 def stream_ingest_directory(spark: SparkSession, tables_dir: str, directory: str = INBOX) -> DataFrame:
+    """Ingest the folder as a checkpointed file stream, each path once."""
     out = fresh_dir(spark, "stream-ingest")
     ingest.stream_ingest(spark, f"{tables_dir}/doc_files.parquet", directory, out, f"{out}/checkpoint")
     return ingest.read_stream_ingest(spark, out)
@@ -109,23 +120,28 @@ def run_ingest_and_report(spark: SparkSession, tables_dir: str, directory: str =
 # --- topic reads and message checks ------------------------------------------
 
 def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic read as a batch, each message position once."""
     return offsets.distinct_positions(_messages(spark, tables_dir))
 
 
 def validate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message position with its validity and the first failed check."""
     return msg.validate_messages(_messages(spark, tables_dir))
 
 
 def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text and metadata of every valid message."""
     return msg.decode_records(_messages(spark, tables_dir))
 
 
 def encode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid records encoded again as message key and value."""
     recs = msg.decode_records(_messages(spark, tables_dir))
     return msg.encode_records(recs, DEFAULT_KEY).select("partition", "offset", "key", "value")
 
 
 def project_doc_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid messages projected to text, name, author, date, format and arrival."""
     return msg.doc_info(_messages(spark, tables_dir))
 
 
@@ -136,24 +152,29 @@ def sql_view(spark: SparkSession, tables_dir: str,
 
 
 def dedupe_redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message position once, with its number of deliveries."""
     return offsets.dedupe_redelivered(_messages(spark, tables_dir))
 
 
 def resend_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file path used as key: sends, valid sends, first and last send."""
     return offsets.resend_history(_messages(spark, tables_dir))
 
 
 def late_message_report(spark: SparkSession, tables_dir: str, delay_seconds: float = 60.0) -> DataFrame:
+    """Messages written more than the allowed delay before earlier ones in their partition."""
     return offsets.late_messages(_messages(spark, tables_dir), delay_seconds)
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consumer group and partition: committed position, end, lag and pending messages."""
     return offsets.consumer_lag(_messages(spark, tables_dir),
                                 read_commits(spark, f"{tables_dir}/consumer_commits.parquet"),
                                 read_groups(spark, f"{tables_dir}/consumer_groups.parquet"))
 
 
 def resume_from_commits(spark: SparkSession, tables_dir: str, group_id: str = STATS_GROUP) -> DataFrame:
+    """The messages a consumer group reads next after a restart."""
     return offsets.resume_from_commits(_messages(spark, tables_dir),
                                        read_commits(spark, f"{tables_dir}/consumer_commits.parquet"),
                                        read_groups(spark, f"{tables_dir}/consumer_groups.parquet"),
@@ -163,16 +184,19 @@ def resume_from_commits(spark: SparkSession, tables_dir: str, group_id: str = ST
 # --- per-document functions ----------------------------------------------
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words of every valid message."""
     return words.tokenized(_messages(spark, tables_dir))
 
 
 def metadata_value(spark: SparkSession, tables_dir: str, name: str = "Author") -> DataFrame:
+    """First value of one metadata name per valid message."""
     recs = msg.valid_records(_messages(spark, tables_dir)).select(
         *MESSAGE_ID, first_value("metadata", name).alias("value"))
     return msg.distinct_messages(recs).select("partition", "offset", "value")
 
 
 def doc_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw date and year as written per valid message."""
     recs = msg.valid_records(_messages(spark, tables_dir)).select(
         *MESSAGE_ID, first_value("metadata", "date").alias("date_raw"))
     return msg.distinct_messages(recs).select(
@@ -180,116 +204,143 @@ def doc_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def render_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid record rendered as its dump line."""
     recs = msg.valid_records(_messages(spark, tables_dir)).select(
         *MESSAGE_ID, render("text", "metadata").alias("rendered"))
     return msg.distinct_messages(recs).select("partition", "offset", "rendered")
 
 
 def tokens_per_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Characters, words, empty words and distinct words per document."""
     return words.tokens_per_doc(_messages(spark, tables_dir))
 
 
 def keyword_search(spark: SparkSession, tables_dir: str, keywords=DEFAULT_KEYWORDS) -> DataFrame:
+    """Documents containing all the keywords, with hit counts."""
     return words.keyword_search(_messages(spark, tables_dir), keywords)
 
 
 def malformed_date_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents whose date is present but unreadable."""
     return stats.malformed_dates(_messages(spark, tables_dir))
 
 
 # --- statistics -----------------------------------------------------------
 
 def doc_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct valid messages."""
     return stats.doc_count(_messages(spark, tables_dir))
 
 
 def count_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents per file name."""
     return stats.count_by_name(_messages(spark, tables_dir))
 
 
 def count_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents per first author (missing authors form a group)."""
     return stats.count_by_author(_messages(spark, tables_dir))
 
 
 def count_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents per year as written (0 for no date, null for malformed)."""
     return stats.count_by_year(_messages(spark, tables_dir))
 
 
 def count_by_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents per raw format string."""
     return stats.count_by_format(_messages(spark, tables_dir))
 
 
 def count_by_metadata_key(spark: SparkSession, tables_dir: str, name: str = "Author") -> DataFrame:
+    """Documents per first value of a chosen metadata name."""
     return stats.count_by_metadata_key(_messages(spark, tables_dir), name)
 
 
 def count_by_content_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents per media type of Content-Type."""
     return stats.count_by_content_type(_messages(spark, tables_dir))
 
 
 def count_by_author_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents per author and year."""
     return stats.count_by_author_year(_messages(spark, tables_dir))
 
 
 def metadata_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per metadata name: documents, values, multi-valued and empty uses."""
     return stats.metadata_key_inventory(_messages(spark, tables_dir))
 
 
 def batch_document_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document count and counts per name, author, year and format."""
     return stats.batch_document_statistics(_messages(spark, tables_dir))
 
 
 def windowed_stats(spark: SparkSession, tables_dir: str, length: str = "1 second") -> DataFrame:
+    """Documents per tumbling window of arrival time."""
     return stats.windowed_stats(_messages(spark, tables_dir), length)
 
 
 def windowed_count_by_author(spark: SparkSession, tables_dir: str, length: str = "1 second") -> DataFrame:
+    """Documents per author within each tumbling window."""
     return stats.windowed_count_by_author(_messages(spark, tables_dir), length)
 
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first twenty documents by position, untruncated."""
     return stats.preview(_messages(spark, tables_dir))
 
 
 def word_counts_per_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each word within each document."""
     return words.word_counts_per_doc(_messages(spark, tables_dir))
 
 
 def corpus_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences and document frequency of each word in the corpus."""
     return words.corpus_word_counts(_messages(spark, tables_dir))
 
 
 def first_doc_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of the first document, least frequent first."""
     return words.first_doc_words(_messages(spark, tables_dir))
 
 
 def first_doc_words_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each window's first document, least frequent first."""
     return report.first_doc_words_per_window(_messages(spark, tables_dir))
 
 
 def console_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-window report as numbered lines."""
     return report.console_report(_messages(spark, tables_dir))
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated vocabulary size."""
     return words.approx_distinct_words(_messages(spark, tables_dir))
 
 
 def approx_word_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent words with their counts."""
     return words.frequent_words(_messages(spark, tables_dir))
 
 
 def approx_distinct_authors_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct authors per hour."""
     return stats.approx_distinct_authors_per_hour(_messages(spark, tables_dir))
 
 
 def approx_token_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of words per document."""
     return words.token_count_quantiles(_messages(spark, tables_dir))
 
 
 # --- sinks ------------------------------------------------------------------
 
 def write_text_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dump every valid record and read the dump back as lines."""
     out = fresh_dir(spark, "dump")
     text_dump.write_text_dump(msg.decode_records(_messages(spark, tables_dir)), out)
     return text_dump.read_text_dump(spark, out)
@@ -297,6 +348,7 @@ def write_text_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_topic(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
                   key: str | None = DEFAULT_KEY) -> DataFrame:
+    """Publish every valid record to a new topic folder and read it back."""
     out = fresh_dir(spark, "topic")
     recs = msg.decode_records(_messages(spark, tables_dir))
     topic_sink.publish(msg.encode_records(recs, key).select("key", "value"), out, topic=topic)
@@ -304,12 +356,14 @@ def publish_topic(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOP
 
 
 def write_doc_info_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the projected documents by arrival date and read the table back."""
     out = fresh_dir(spark, "doc-info")
     tables.write_doc_info_table(msg.doc_info(_messages(spark, tables_dir)), out)
     return tables.read_doc_info_table(spark, out)
 
 
 def upsert_document_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the topic into a new archive and read it back."""
     out = fresh_dir(spark, "archive")
     archive.merge_into_archive(spark, out, _messages(spark, tables_dir))
     return archive.read_archive(spark, out)
@@ -323,24 +377,28 @@ def search_archive(spark: SparkSession, tables_dir: str, keywords=DEFAULT_KEYWOR
 # --- streams ----------------------------------------------------------------
 
 def stream_topic(spark: SparkSession, tables_dir: str, starting: str = "earliest") -> DataFrame:
+    """Copy the topic through a checkpointed stream, each position once."""
     out = fresh_dir(spark, "stream-topic")
     topic_streams.stream_topic(spark, _topic(tables_dir), f"{out}/messages", f"{out}/checkpoint", starting)
     return spark.read.parquet(f"{out}/messages").select(*MESSAGE_COLUMNS)
 
 
 def stream_doc_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projected rows of a checkpointed stream over the topic."""
     out = fresh_dir(spark, "stream-doc-info")
     topic_streams.stream_doc_info(spark, _topic(tables_dir), out, f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/rows").drop("batch_id")
 
 
 def stream_text_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dump lines written by a checkpointed stream over the topic."""
     out = fresh_dir(spark, "stream-dump")
     topic_streams.stream_text_dump(spark, _topic(tables_dir), f"{out}/dump", f"{out}/checkpoint")
     return text_dump.read_text_dump(spark, f"{out}/dump")
 
 
 def stream_document_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-window statistics summed from a checkpointed stream."""
     out = fresh_dir(spark, "stream-stats")
     topic_streams.stream_document_statistics(spark, _topic(tables_dir), out, f"{out}/checkpoint",
                                              report=False)
