@@ -147,6 +147,8 @@ def project_doc_info(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sql_view(spark: SparkSession, tables_dir: str,
              statement: str = f"SELECT * FROM {VIEW_NAME}") -> DataFrame:
+    """Register the projected documents as the view DocInformationDataFrame
+    and run ``statement`` over it (by default, select everything)."""
     msg.doc_info(_messages(spark, tables_dir)).createOrReplaceTempView(VIEW_NAME)
     return spark.sql(statement)
 
@@ -414,6 +416,7 @@ def stream_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_totals_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-author totals kept in streaming state across triggers, read back."""
     out = fresh_dir(spark, "running-totals")
     topic_streams.running_totals_by_author(spark, _topic(tables_dir), out, f"{out}/checkpoint")
     return topic_streams.read_running_totals(spark, out)
