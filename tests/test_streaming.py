@@ -137,3 +137,45 @@ def test_stream_ingest_once_per_path(spark, data_dir, scratch):
     got = ingest.read_stream_ingest(spark, f"{scratch}/out")
     batch = ingest.extract_eligible(read_file_table(spark, f"{tables}/doc_files.parquet"), directory)
     assert sorted(r.path for r in got.collect()) == sorted(r.path for r in batch.collect())
+
+
+def _message_file(path: str, rows: list[tuple]) -> None:
+    import datetime as dt
+    import json as js
+
+    import pyarrow as pa
+    schema = pa.schema([("key", pa.string()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("timestamp", pa.timestamp("us", tz="UTC")), ("timestamp_type", pa.int32())])
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    data = [{"key": "data", "value": js.dumps({"text": text, "metadata": {"resourceName": [name]}}).encode(),
+             "topic": "extraction", "partition": 0, "offset": off,
+             "timestamp": base + dt.timedelta(seconds=off), "timestamp_type": 0}
+            for off, text, name in rows]
+    pq.write_table(pa.Table.from_pylist(data, schema=schema), path)
+
+
+def test_report_per_batch_skips_empty_batches(spark, scratch, capsys):
+    import os
+    folder = f"{scratch}/topic"
+    os.makedirs(folder)
+    out, ck = f"{scratch}/stats", f"{scratch}/ck"
+    # Made-up documents for the test.
+    _message_file(f"{folder}/a.parquet", [(1, "Hello World.", "a.txt"), (2, "b b", "b.txt")])
+    streams.stream_document_statistics(spark, folder, out, ck, report=True)
+    _message_file(f"{folder}/b.parquet", [])
+    streams.stream_document_statistics(spark, folder, out, ck, report=True)
+    _message_file(f"{folder}/c.parquet", [(3, "again", "a.txt")])
+    streams.stream_document_statistics(spark, folder, out, ck, report=True)
+    streams.stream_document_statistics(spark, folder, out, ck, report=True)
+    printed = capsys.readouterr().out
+    assert printed.count("New data received") == 2
+    order = [printed.index(s) for s in ["New data received", "|count|", "|resource_name|", "|  word|",
+                                        "Stats about document names:", "Stats about document authors:",
+                                        "Stats about document creation years:", "Stats about document types:"]]
+    assert order == sorted(order)
+    batches = streams.read_batch_statistics(spark, out).collect()
+    counts = sorted((r.batch_id, r.n) for r in batches if r.stat == "doc_count")
+    assert [n for _, n in counts] == [2, 1]
+    last = max(b for b, _ in counts)
+    assert {(r.group_key, r.n) for r in batches if r.batch_id == last and r.stat == "name"} == {("a.txt", 1)}
