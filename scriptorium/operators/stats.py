@@ -184,9 +184,10 @@ def metadata_key_inventory(messages: DataFrame) -> DataFrame:
         F.count_if(F.col("k") == 0).alias("n_empty"))
 
 
-def malformed_dates(messages: DataFrame) -> DataFrame:
+def malformed_dates(messages: DataFrame, strict: bool = False) -> DataFrame:
     """Documents whose date is present but unreadable: ``partition, offset,
-    key, resource_name, date_raw``."""
+    key, resource_name, date_raw``.  ``strict`` fails the job on the first
+    such document instead."""
     info = _narrow_info(messages, extra=("key",))
-    bad = info.where(F.col("date_raw").isNotNull() & doc_year("date_raw").isNull())
+    bad = info.where(F.col("date_raw").isNotNull() & doc_year("date_raw", strict).isNull())
     return bad.select("partition", "offset", "key", "resource_name", "date_raw")

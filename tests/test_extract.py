@@ -106,6 +106,14 @@ def test_extract_documents(spark):
     assert meta["Content-Type"][0].startswith("text/plain")
 
 
+def test_on_error_fail(spark):
+    import pytest
+    ok = _table(spark, {"a.txt": b"fine"})
+    assert extract.extract_documents(ok, on_error="fail").first().text == "fine"
+    with pytest.raises(Exception, match="cannot extract file:/in/x.pdf: unsupported"):
+        extract.extract_documents(_table(spark, {"x.pdf": b"%PDF-1.7"}), on_error="fail").collect()
+
+
 def test_all_failures_keep_schema(spark):
     out = extract.extract_documents(_table(spark, {"x.pdf": b"%PDF-1.7", "y.png": b"\x89PNG\r\n\x1a\n"}))
     assert out.columns == ["path", "text", "metadata", "error"]

@@ -209,6 +209,12 @@ def test_console_report_sections(spark, tables):
         assert sum(1 for r in lines if r.section == "preview") == min(20, count[0])
 
 
+def test_malformed_dates_strict(spark, tables):
+    import pytest
+    with pytest.raises(Exception, match="malformed document date"):
+        stats.malformed_dates(_m(spark, tables), strict=True).collect()
+
+
 def test_malformed_dates(spark, tables):
     recs = brute.records(tables)
     exp = {(r["partition"], r["offset"]) for r in recs
