@@ -11,23 +11,28 @@ partitions are replaced.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scriptorium.session import shared_dir
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    local = path.removeprefix("file:")
-    if "://" not in path:
-        return os.path.exists(os.path.join(local, "_SUCCESS")) or (
-            os.path.isdir(local) and any(n for n in os.listdir(local) if not n.startswith((".", "_"))))
+    """Whether a table has been written at ``path`` (a folder holding data)."""
+    if not path_exists(spark, path):
+        return False
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return any(not st.getPath().getName().startswith((".", "_")) for st in fs.listStatus(hpath))
 
 
 def upsert_partitions(rows: DataFrame, path: str, partition_by: list[str], key: list[str]) -> None:
