@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.functions.metadata import metadata_value
-from scriptorium.schemas import DEFAULT_KEY, MESSAGE_ID, METADATA_TYPE
+from scriptorium.schemas import DEFAULT_KEY, MESSAGE_ID, METADATA_TYPE, RECORD_VALUE
 
 # Checks in the order they are applied; the first failing one is the reason.
 REASONS = ["null_value", "bad_utf8", "bad_json", "bad_text", "bad_metadata"]
@@ -34,7 +34,8 @@ def _parsed(value: Column) -> Column:
 def with_validation(messages: DataFrame) -> DataFrame:
     """Adds ``reason`` (null when valid), ``text`` and ``metadata``.
 
-    ``text`` and ``metadata`` are set only for valid messages.
+    ``text`` and ``metadata`` are set only for valid messages, read with the
+    declared record schema (``schemas.RECORD_VALUE``).
     """
     value = F.col("value")
     # The parsed value comes out of a one-row generator.  Filters on the
@@ -55,10 +56,12 @@ def with_validation(messages: DataFrame) -> DataFrame:
               .when(meta.isNull() | ~meta_ok, F.lit("bad_metadata")))
     checked = parsed.withColumn("reason", reason)
     valid = F.col("reason").isNull()
+    fields = {f.name: f.dataType for f in RECORD_VALUE.fields}
     return (checked
-            .withColumn("text", F.when(valid, F.variant_get(v, "$.text", "string")))
+            .withColumn("text", F.when(valid, F.variant_get(
+                v, "$.text", fields["text"].simpleString())))
             .withColumn("metadata", F.when(valid, F.variant_get(
-                v, "$.metadata", "map<string,array<string>>")).cast(METADATA_TYPE))
+                v, "$.metadata", fields["metadata"].simpleString())).cast(METADATA_TYPE))
             .drop("_v"))
 
 

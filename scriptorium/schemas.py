@@ -4,6 +4,12 @@ from pyspark.sql import types as T
 
 METADATA_TYPE = T.MapType(T.StringType(), T.ArrayType(T.StringType()))
 
+# The record a message value carries: {"text": STRING, "metadata": {NAME: [STRING, ...]}}.
+RECORD_VALUE = T.StructType([
+    T.StructField("text", T.StringType()),
+    T.StructField("metadata", METADATA_TYPE),
+])
+
 # Files as a directory scan sees them (``binaryFile`` columns, snake-cased).
 FILES = T.StructType([
     T.StructField("path", T.StringType()),
