@@ -136,11 +136,14 @@ def encode_value(text: Column | str = "text", metadata: Column | str = "metadata
     return F.to_json(F.struct(t.alias("text"), m.alias("metadata"))).cast("binary")
 
 
-def encode_records(records: DataFrame, key: str | None = DEFAULT_KEY) -> DataFrame:
+def encode_records(records: DataFrame, key: str | None = DEFAULT_KEY,
+                   key_column: str | None = None) -> DataFrame:
     """Records (``text``, ``metadata``) to message ``key`` and ``value``.
 
     Other columns are kept so callers can carry positions along.  A null
-    ``key`` lets a topic spread messages over its partitions.
+    ``key`` lets a topic spread messages over its partitions; ``key_column``
+    takes each message's key from a column instead (the file path, so that
+    later runs can tell which files were published).
     """
-    return records.withColumn("key", F.lit(key).cast("string")).withColumn(
-        "value", encode_value())
+    k = F.col(key_column) if key_column else F.lit(key)
+    return records.withColumn("key", k.cast("string")).withColumn("value", encode_value())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptorium.operators.messages import with_validation
-from scriptorium.schemas import DEFAULT_KEY, MESSAGE_ID
+from scriptorium.schemas import DEFAULT_KEY, DEFAULT_TOPIC, MESSAGE_ID
 from scriptorium.sources.topic import MESSAGE_COLUMNS
 
 # Offsets per bucket when a partition's messages are split for ordered scans.
@@ -139,3 +139,12 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, groups: DataFrame) ->
                       F.col("end_offset").cast("bigint").alias("end_offset"),
                       (F.col("end_offset") - F.col("committed")).cast("bigint").alias("lag"),
                       pending.cast("bigint").alias("pending"))
+
+
+def next_commits(read: DataFrame, group_id: str) -> DataFrame:
+    """Commits that record ``read`` as consumed by ``group_id``: per
+    partition, the offset after the last message read."""
+    return read.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset")) \
+        .select(F.lit(group_id).alias("group_id"), F.lit(DEFAULT_TOPIC).alias("topic"),
+                F.col("partition").cast("int"), F.col("committed_offset").cast("bigint"),
+                F.current_timestamp().alias("commit_time"))

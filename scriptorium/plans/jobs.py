@@ -97,7 +97,8 @@ def incremental_ingest(spark: SparkSession, tables_dir: str, directory: str = IN
 def ingest_directory(spark: SparkSession, tables_dir: str, directory: str = INBOX) -> DataFrame:
     """Ingest the folder: records returned, good ones dumped and published."""
     out = fresh_dir(spark, "ingest")
-    return ingest.ingest_files(_files(spark, tables_dir), directory, f"{out}/dump", f"{out}/topic")
+    return ingest.ingest_files(_files(spark, tables_dir), directory, f"{out}/dump", f"{out}/topic",
+                               quarantine_dir=f"{out}/quarantine")
 
 
 def stream_ingest_directory(spark: SparkSession, tables_dir: str, directory: str = INBOX) -> DataFrame:

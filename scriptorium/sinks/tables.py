@@ -65,3 +65,24 @@ def read_doc_info_table(spark: SparkSession, path: str) -> DataFrame:
     cols = ["partition", "offset", "text", "resource_name", "author", "date_raw",
             "doc_format", "arrival_ts", "arrival_date"]
     return spark.read.parquet(path).select(*cols)
+
+
+def resume_and_commit(messages: DataFrame, commits: DataFrame, groups: DataFrame, group_id: str,
+                      out_dir: str, commits_dir: str) -> DataFrame:
+    """Resumes ``group_id``: writes the messages it reads next to
+    ``out_dir``, and only after that write succeeds appends the new commits
+    to ``commits_dir``.  A failure before the commit makes the next run read
+    the same messages again (at least once), never skip them."""
+    from scriptorium.operators.offsets import next_commits, resume_from_commits
+    read = resume_from_commits(messages, commits, groups, group_id)
+    read.write.mode("append").parquet(out_dir)
+    written = read.sparkSession.read.parquet(out_dir)
+    next_commits(written, group_id).write.mode("append").parquet(commits_dir)
+    return written
+
+
+def write_quarantine(messages: DataFrame, path: str) -> None:
+    """Appends every invalid message (key, value, position, timestamp,
+    reason) to the quarantine table, partitioned by reason."""
+    from scriptorium.operators.messages import quarantined
+    quarantined(messages).write.mode("append").partitionBy("reason").parquet(path)
