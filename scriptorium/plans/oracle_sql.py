@@ -132,6 +132,17 @@ SELECT grid.group_id, grid."partition", l.committed, grid.end_offset,
 FROM grid LEFT JOIN latest l ON l.group_id = grid.group_id AND l."partition" = grid."partition"
 """
 
+RENDERED_RECORDS = """
+SELECT "partition", "offset",
+       text || ' ' || coalesce(array_to_string(flatten(list_transform(
+           list_sort(json_keys(metadata)),
+           lambda k: list_transform(CAST(json_extract(metadata, '$."' || k || '"') AS VARCHAR[]),
+                                    lambda v: k || '=' || v))), ' '), '') AS rendered
+FROM info
+"""
+
+DOCUMENT_TOKENS = 'SELECT "partition", "offset", tokens FROM info'
+
 # Query name -> statement (VALID_RECORDS is prefixed where the statement reads it).
 STATEMENTS = {
     "validate_messages": VALIDATION_REASONS,
@@ -153,6 +164,8 @@ STATEMENTS = {
     "keyword_search": KEYWORD_MATCHES,
     "malformed_date_report": UNREADABLE_DATES,
     "metadata_key_inventory": METADATA_NAMES,
+    "render_record": RENDERED_RECORDS,
+    "tokenize": DOCUMENT_TOKENS,
 }
 
 STANDALONE = {"consumer_lag": CONSUMER_LAG}
