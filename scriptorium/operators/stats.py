@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.dates import doc_year
 from scriptorium.functions.metadata import media_type, metadata_value
-from scriptorium.operators.messages import distinct_messages, doc_info, valid_records
+from scriptorium.operators.messages import distinct_messages, doc_info, doc_info_columns, valid_records
 from scriptorium.schemas import MESSAGE_ID
 
 # The breakdowns the per-batch report prints, with the field each one groups by.
@@ -162,15 +162,10 @@ def preview(messages: DataFrame, rows: int = 20) -> DataFrame:
     first_ids = (recs.select(*MESSAGE_ID).dropDuplicates(MESSAGE_ID)
                  .orderBy("partition", "offset", "topic").limit(rows))
     picked = recs.join(F.broadcast(first_ids), MESSAGE_ID, "left_semi")
-    info = distinct_messages(picked.select("topic", *_doc_info_cols()))
+    info = distinct_messages(picked.select("topic", *doc_info_columns(text=True)))
     return info.drop("topic").orderBy("partition", "offset")
 
 
-def _doc_info_cols():
-    from scriptorium.operators.messages import doc_info_columns
-    return doc_info_columns(text=True)
-
-
 def metadata_key_inventory(messages: DataFrame) -> DataFrame:
     """Per metadata name: documents having it, values under it, documents
     with several values and with an empty list."""

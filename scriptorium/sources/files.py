@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.paths import base_name, parent_folder
 from scriptorium.schemas import FILES
+from scriptorium.sources.topic import folder_and_glob, spread
 
 
 def read_file_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored table of scanned files, spread over the cluster when the
     scan alone would give too few tasks for parsing."""
-    from scriptorium.sources.topic import spread
     df = spark.read.parquet(path)
     return spread(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FILES.fields]), ["path"])
 
@@ -87,11 +87,10 @@ def regular_files(files: DataFrame, directory: str) -> DataFrame:
 def stream_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored file table read as a stream (a folder of Parquet parts, or
     one file watched through its folder)."""
-    from scriptorium.sources.topic import _folder_and_glob
     reader = spark.readStream.schema(FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    folder, glob = _folder_and_glob(path)
+    folder, glob = folder_and_glob(path)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)

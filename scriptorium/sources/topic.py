@@ -10,6 +10,7 @@ can do it on a narrow projection (see ``operators.messages``).
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,7 +76,6 @@ def read_topic(spark: SparkSession, path: str | None = None, *,
     over the cluster (see ``spread``).
     """
     if bootstrap_servers:
-        import json
         reader = _kafka_reader(spark.read, bootstrap_servers, topic)
         if start:
             reader = reader.option("startingOffsets", json.dumps(
@@ -114,13 +114,13 @@ def stream_topic_source(spark: SparkSession, path: str | None = None, *,
     reader = spark.readStream.schema(MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    folder, glob = _folder_and_glob(path)
+    folder, glob = folder_and_glob(path)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return _conform(reader.parquet(folder))
 
 
-def _folder_and_glob(path: str) -> tuple[str, str | None]:
+def folder_and_glob(path: str) -> tuple[str, str | None]:
     """Streaming file sources watch folders; a single file is watched through
     its parent folder and a name filter."""
     p = path.rstrip("/")
