@@ -83,11 +83,10 @@ def partition_ends(messages: DataFrame) -> DataFrame:
 def start_offsets(messages: DataFrame, commits: DataFrame, groups: DataFrame, group_id: str) -> DataFrame:
     """Where ``group_id`` resumes in each partition: its latest commit, else
     its reset policy ('earliest', 'latest'; 'none' fails the job)."""
-    policy = groups.where(F.col("group_id") == group_id).select("auto_offset_reset")
+    policy = groups.where(F.col("group_id") == group_id).select(F.max("auto_offset_reset")).scalar()
     ends = partition_ends(messages)
     mine = latest_commits(commits.where(F.col("group_id") == group_id)).drop("group_id")
-    # One policy row: the group's settings; broadcasting it costs nothing.
-    with_policy = ends.join(F.broadcast(policy), how="cross") \
+    with_policy = ends.withColumn("auto_offset_reset", policy) \
         .join(mine, ["topic", "partition"], "left")
     reset = F.col("auto_offset_reset")
     start = (F.when(F.col("committed").isNotNull(), F.col("committed"))
@@ -118,9 +117,11 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, groups: DataFrame) ->
     number of distinct messages still to read."""
     positions = messages.select(*MESSAGE_ID).dropDuplicates(MESSAGE_ID)
     ends = partition_ends(positions)
-    # consumer_groups is the settings table (one row per group); pairing it
-    # with partitions yields exactly the rows this report has.
-    grid = F.broadcast(groups.select("group_id", "auto_offset_reset")).crossJoin(ends)
+    # consumer_groups is a settings table with one row per group.  Its rows
+    # come in as one list (a scalar subquery) and every partition row expands
+    # into one row per group: exactly the rows this report has.
+    settings = groups.select(F.collect_list(F.struct("group_id", "auto_offset_reset"))).scalar()
+    grid = ends.select("*", F.inline(settings))
     state = grid.join(latest_commits(commits), ["group_id", "topic", "partition"], "left")
     committed_pairs = state.where(F.col("committed").isNotNull()).select(
         "group_id", "topic", "partition", "committed")
