@@ -26,9 +26,19 @@ from scriptorium.schemas import DEFAULT_KEY, MESSAGE_ID, METADATA_TYPE, RECORD_V
 REASONS = ["null_value", "bad_utf8", "bad_json", "bad_text", "bad_metadata"]
 
 
+# Whitespace JSON allows around a value.
+JSON_WHITESPACE = " \t\n\r"
+
+
 def _parsed(value: Column) -> Column:
+    """The value parsed to VARIANT, or null when it is not UTF-8 JSON.
+
+    The parser stops after the first complete value, so text after a closing
+    brace would pass; an object's text must end with '}' once trailing
+    whitespace is removed."""
     text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    ends_as_object = F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("}")
+    return F.when(F.is_valid_utf8(text) & ends_as_object, F.try_parse_json(text))
 
 
 def with_validation(messages: DataFrame) -> DataFrame:
