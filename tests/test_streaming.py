@@ -179,3 +179,36 @@ def test_report_per_batch_skips_empty_batches(spark, scratch, capsys):
     assert [n for _, n in counts] == [2, 1]
     last = max(b for b, _ in counts)
     assert {(r.group_key, r.n) for r in batches if r.batch_id == last and r.stat == "name"} == {("a.txt", 1)}
+
+
+def test_watermark_drops_messages_behind_it(spark, scratch):
+    import datetime as dt
+    import os
+
+    import pyarrow as pa
+    folder = f"{scratch}/topic"
+    os.makedirs(folder)
+    base = dt.datetime(2026, 3, 2, 12, 0, 0, tzinfo=dt.timezone.utc)
+    schema = pa.schema([("key", pa.string()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("timestamp", pa.timestamp("us", tz="UTC")), ("timestamp_type", pa.int32())])
+
+    def write(name, rows):
+        # Made-up messages for the test: (offset, minutes after base).
+        data = [{"key": "data", "value": b'{"text": "t", "metadata": {}}', "topic": "extraction",
+                 "partition": 0, "offset": off, "timestamp": base + dt.timedelta(minutes=mins),
+                 "timestamp_type": 0} for off, mins in rows]
+        pq.write_table(pa.Table.from_pylist(data, schema=schema), f"{folder}/{name}")
+
+    out, ck = f"{scratch}/w", f"{scratch}/ck"
+    write("a.parquet", [(1, 0), (2, 30)])
+    streams.watermarked_window_stats(spark, folder, out, ck, window="1 minute", delay="10 minutes")
+    write("b.parquet", [(3, 10), (4, 25), (5, 60)])
+    streams.watermarked_window_stats(spark, folder, out, ck, window="1 minute", delay="10 minutes")
+    write("c.parquet", [(6, 90)])
+    streams.watermarked_window_stats(spark, folder, out, ck, window="1 minute", delay="10 minutes")
+    got = {int((r.window_start.replace(tzinfo=dt.timezone.utc) - base).total_seconds() // 60): r.n
+           for r in spark.read.parquet(out).collect()}
+    # Minute 10 arrived when the watermark stood at minute 20: dropped.  Minute 25
+    # was still ahead of it and counts.  Minute 90 has not been closed yet.
+    assert got == {0: 1, 25: 1, 30: 1, 60: 1}
