@@ -416,6 +416,15 @@ def stream_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_streams.read_batch_statistics(spark, out)
 
 
+def report_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The printed report of every micro-batch of the live stream as rows:
+    ``batch_id, line, section, item, n``."""
+    out = fresh_dir(spark, "stream-reports")
+    topic_streams.stream_document_statistics(spark, _topic(tables_dir), out, f"{out}/checkpoint",
+                                             report=False)
+    return topic_streams.read_batch_reports(spark, out)
+
+
 def running_totals_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-author totals kept in streaming state across triggers, read back."""
     out = fresh_dir(spark, "running-totals")

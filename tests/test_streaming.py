@@ -179,6 +179,16 @@ def test_report_per_batch_skips_empty_batches(spark, scratch, capsys):
     assert [n for _, n in counts] == [2, 1]
     last = max(b for b, _ in counts)
     assert {(r.group_key, r.n) for r in batches if r.batch_id == last and r.stat == "name"} == {("a.txt", 1)}
+    lines = {}
+    for r in streams.read_batch_reports(spark, out).collect():
+        lines.setdefault(r.batch_id, []).append(r)
+    assert sorted(lines) == [b for b, _ in counts]
+    first = sorted(lines[counts[0][0]], key=lambda r: r.line)
+    assert [(r.section, r.item, r.n) for r in first] == [
+        ("count", None, 2), ("preview", "a.txt", None), ("preview", "b.txt", None),
+        ("first_doc_words", "Hello", 1), ("first_doc_words", "World.", 1),
+        ("name", "a.txt", 1), ("name", "b.txt", 1), ("author", None, 2), ("year", "0", 2),
+        ("format", None, 2)]
 
 
 def test_watermark_drops_messages_behind_it(spark, scratch):
