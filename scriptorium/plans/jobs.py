@@ -416,6 +416,11 @@ def stream_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_streams.read_batch_statistics(spark, out)
 
 
+def stale_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose newest published version is older than the file now."""
+    return archive.stale_records(archive.build_archive(_messages(spark, tables_dir)), _files(spark, tables_dir))
+
+
 def report_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The printed report of every micro-batch of the live stream as rows:
     ``batch_id, line, section, item, n``."""
