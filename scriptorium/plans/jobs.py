@@ -426,7 +426,7 @@ def report_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``batch_id, line, section, item, n``."""
     out = fresh_dir(spark, "stream-reports")
     topic_streams.stream_document_statistics(spark, _topic(tables_dir), out, f"{out}/checkpoint",
-                                             report=False)
+                                             report=False, keep_reports=True)
     return topic_streams.read_batch_reports(spark, out)
 
 

@@ -162,12 +162,12 @@ def test_report_per_batch_skips_empty_batches(spark, scratch, capsys):
     out, ck = f"{scratch}/stats", f"{scratch}/ck"
     # Made-up documents for the test.
     _message_file(f"{folder}/a.parquet", [(1, "Hello World.", "a.txt"), (2, "b b", "b.txt")])
-    streams.stream_document_statistics(spark, folder, out, ck, report=True)
+    streams.stream_document_statistics(spark, folder, out, ck, report=True, keep_reports=True)
     _message_file(f"{folder}/b.parquet", [])
-    streams.stream_document_statistics(spark, folder, out, ck, report=True)
+    streams.stream_document_statistics(spark, folder, out, ck, report=True, keep_reports=True)
     _message_file(f"{folder}/c.parquet", [(3, "again", "a.txt")])
-    streams.stream_document_statistics(spark, folder, out, ck, report=True)
-    streams.stream_document_statistics(spark, folder, out, ck, report=True)
+    streams.stream_document_statistics(spark, folder, out, ck, report=True, keep_reports=True)
+    streams.stream_document_statistics(spark, folder, out, ck, report=True, keep_reports=True)
     printed = capsys.readouterr().out
     assert printed.count("New data received") == 2
     order = [printed.index(s) for s in ["New data received", "|count|", "|resource_name|", "|  word|",
