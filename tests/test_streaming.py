@@ -222,3 +222,40 @@ def test_watermark_drops_messages_behind_it(spark, scratch):
     # Minute 10 arrived when the watermark stood at minute 20: dropped.  Minute 25
     # was still ahead of it and counts.  Minute 90 has not been closed yet.
     assert got == {0: 1, 25: 1, 30: 1, 60: 1}
+
+
+def test_bounded_dedupe(spark, topic_parts, scratch):
+    tables, folder = topic_parts
+    streams.stream_topic(spark, folder, f"{scratch}/copy", f"{scratch}/ck", dedupe_delay="3650 days")
+    copy = spark.read.parquet(f"{scratch}/copy")
+    n = len(brute.distinct(brute.load(tables, "topic_messages")))
+    assert copy.count() == n == copy.select("partition", "offset").distinct().count()
+
+
+def test_bounded_dedupe_drops_behind_watermark(spark, scratch):
+    import datetime as dt
+    import os
+
+    import pyarrow as pa
+    folder = f"{scratch}/topic"
+    os.makedirs(folder)
+    base = dt.datetime(2026, 3, 2, 12, 0, 0, tzinfo=dt.timezone.utc)
+    schema = pa.schema([("key", pa.string()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("timestamp", pa.timestamp("us", tz="UTC")), ("timestamp_type", pa.int32())])
+
+    def write(name, rows):
+        # Made-up messages for the test: (offset, minutes after base).
+        data = [{"key": "data", "value": b'{"text": "t", "metadata": {}}', "topic": "extraction",
+                 "partition": 0, "offset": off, "timestamp": base + dt.timedelta(minutes=mins),
+                 "timestamp_type": 0} for off, mins in rows]
+        pq.write_table(pa.Table.from_pylist(data, schema=schema), f"{folder}/{name}")
+
+    out, ck = f"{scratch}/copy", f"{scratch}/ck"
+    write("a.parquet", [(1, 0), (2, 30)])
+    streams.stream_topic(spark, folder, out, ck, dedupe_delay="10 minutes")
+    write("b.parquet", [(2, 30), (3, 5), (4, 25)])
+    streams.stream_topic(spark, folder, out, ck, dedupe_delay="10 minutes")
+    got = sorted(r.offset for r in spark.read.parquet(out).collect())
+    # Offset 2 again is a copy; offset 3 lies behind the watermark (minute 20).
+    assert got == [1, 2, 4]
