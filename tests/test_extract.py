@@ -172,3 +172,19 @@ def test_file_reports(spark, data_dir):
     assert q.count() == failed
     assert set(r.error for r in q.collect()) <= {"unreadable", "unsupported", "corrupt"}
     assert df.where(F.col("content").isNull()).count() == q.where(F.col("error") == "unreadable").count()
+
+
+def test_pages_html(spark, data_dir):
+    pages = spark.read.parquet(str(data_dir / "sf0.01" / "pages.parquet"))
+    files = pages.select(F.concat(F.lit("file:/pages/"), F.col("page_id").cast("string"), F.lit(".html")).alias("path"),
+                         F.lit(dt.datetime(2024, 1, 1)).alias("modification_time"),
+                         F.length(F.encode("html", "UTF-8")).cast("long").alias("length"),
+                         F.encode("html", "UTF-8").alias("content"))
+    out = extract.extract_documents(files).collect()
+    assert len(out) == pages.count()
+    for r in out:
+        assert r.error is None
+        assert r.metadata["Content-Type"][0].startswith("text/html")
+        assert "var " not in r.text and "{" not in r.text
+        for entity in ("&amp;", "&quot;", "&copy;", "&middot;"):
+            assert entity not in r.text
