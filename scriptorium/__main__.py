@@ -18,12 +18,13 @@ import argparse
 
 from scriptorium.plans.ingest import ingest_files
 from scriptorium.session import build_session
-from scriptorium.sources.files import read_directory
+from scriptorium.sources.files import MAX_LOADABLE_BYTES, read_directory
 from scriptorium.streaming.topic import stream_document_statistics
 
 
 def _ingest(spark, args) -> None:
-    files = read_directory(spark, args.input, max_file_bytes=args.max_file_bytes, direct_only=True)
+    files = read_directory(spark, args.input, max_file_bytes=args.max_file_bytes or MAX_LOADABLE_BYTES,
+                           direct_only=True)
     recs = ingest_files(files, args.input, f"{args.out}/dump", f"{args.out}/topic",
                         bootstrap_servers=args.bootstrap_servers)
     failed = recs.where("error IS NOT NULL")

@@ -37,27 +37,38 @@ def _qualified_uri(spark: SparkSession, directory: str) -> str:
     return "file:/" + uri[len("file:///"):] if uri.startswith("file:///") else uri
 
 
-def read_directory(spark: SparkSession, directory: str, max_file_bytes: int | None = None,
+# Largest file Spark's binary file source can load into one row.
+MAX_LOADABLE_BYTES = 2147483647
+
+
+def read_directory(spark: SparkSession, directory: str, max_file_bytes: int = MAX_LOADABLE_BYTES,
                    direct_only: bool = False) -> DataFrame:
     """Files under ``directory`` (any depth) as rows with their bytes.
 
     ``recursiveFileLookup`` keeps partition-like folder names such as
-    ``k=v`` from hiding the top-level files.  ``max_file_bytes`` drops files
-    larger than one task should hold before their bytes are read.
-    ``direct_only`` keeps only the folder's direct children, filtering on the
-    file metadata column so nested files are pruned before any byte is
-    read (a filter on ``path`` would still read them).
+    ``k=v`` from hiding the top-level files.  Files larger than
+    ``max_file_bytes`` (by default the largest the source can load) are kept
+    as rows with null content, so extraction reports them as unreadable
+    instead of failing the job; the size filter is pushed into the source, so
+    their bytes are never read.  ``direct_only`` keeps only the folder's
+    direct children, filtering on the file metadata column so nested files
+    are pruned before any byte is read (a filter on ``path`` would still
+    read them).
     """
-    df = (spark.read.format("binaryFile")
-          .option("recursiveFileLookup", "true")
-          .load(directory))
-    if direct_only:
-        parent = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
-        df = df.where(parent == F.lit(_qualified_uri(spark, directory)))
-    if max_file_bytes is not None:
-        df = df.where(F.col("length") <= max_file_bytes)
-    return df.select(F.col("path"), F.col("modificationTime").alias("modification_time"),
-                     F.col("length"), F.col("content"))
+    def load() -> DataFrame:
+        df = (spark.read.format("binaryFile")
+              .option("recursiveFileLookup", "true")
+              .load(directory))
+        if direct_only:
+            parent = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
+            df = df.where(parent == F.lit(_qualified_uri(spark, directory)))
+        return df.select(F.col("path"), F.col("modificationTime").alias("modification_time"),
+                         F.col("length"), F.col("content"))
+
+    loadable = load().where(F.col("length") <= max_file_bytes)
+    too_large = load().where(F.col("length") > max_file_bytes) \
+        .select("path", "modification_time", "length", F.lit(None).cast("binary").alias("content"))
+    return loadable.unionByName(too_large)
 
 
 def _under(directory: str):

@@ -147,6 +147,10 @@ def test_real_directory_ingest(spark, scratch):
     direct = read_directory(spark, str(root), direct_only=True)
     assert sorted(r.path for r in direct.select("path").collect()) == sorted(
         r.path for r in regular_files(files, directory).select("path").collect())
+    capped = {r.path.rsplit("/", 1)[1]: r for r in read_directory(spark, str(root), max_file_bytes=100,
+                                                                   direct_only=True).collect()}
+    assert set(capped) == {r.path.rsplit("/", 1)[1] for r in direct.collect()}
+    assert capped["long.txt"].content is None and capped["a.txt"].content is not None
     recs = ingest.ingest_files(files, directory, f"{scratch}/dump", f"{scratch}/topic")
     rows = {r.resource_name: r for r in recs.collect()}
     expected = {n for n, b in _files().items() if b} | {"link.txt"}
