@@ -37,6 +37,9 @@ def _qualified_uri(spark: SparkSession, directory: str) -> str:
     return "file:/" + uri[len("file:///"):] if uri.startswith("file:///") else uri
 
 
+# Columns of Spark's binary file source; streams must declare them.
+BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 # Largest file Spark's binary file source can load into one row.
 MAX_LOADABLE_BYTES = 2147483647
 
@@ -107,12 +110,23 @@ def stream_files(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(folder)
 
 
-def stream_directory(spark: SparkSession, directory: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files appearing under ``directory``, as a stream of file rows."""
-    reader = (spark.readStream.format("binaryFile")
-              .option("recursiveFileLookup", "true"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.load(directory)
-    return df.select(F.col("path"), F.col("modificationTime").alias("modification_time"),
-                     F.col("length"), F.col("content"))
+def stream_directory(spark: SparkSession, directory: str, max_files_per_trigger: int | None = None,
+                     max_file_bytes: int = MAX_LOADABLE_BYTES) -> DataFrame:
+    """New files appearing under ``directory``, as a stream of file rows.
+
+    As in ``read_directory``, files larger than ``max_file_bytes`` arrive
+    with null content: a second stream over the folder lists them without
+    reading their bytes."""
+    def load() -> DataFrame:
+        reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+                  .option("recursiveFileLookup", "true"))
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return reader.load(directory).select(
+            F.col("path"), F.col("modificationTime").alias("modification_time"),
+            F.col("length"), F.col("content"))
+
+    loadable = load().where(F.col("length") <= max_file_bytes)
+    too_large = load().where(F.col("length") > max_file_bytes) \
+        .select("path", "modification_time", "length", F.lit(None).cast("binary").alias("content"))
+    return loadable.unionByName(too_large)

@@ -192,3 +192,18 @@ def test_pages_html(spark, data_dir):
         assert "var " not in r.text and "{" not in r.text
         for entity in ("&amp;", "&quot;", "&copy;", "&middot;"):
             assert entity not in r.text
+
+
+def test_stream_directory_keeps_large_files(spark, scratch):
+    from scriptorium.sources.files import stream_directory
+    from scriptorium.streaming.common import run_to_end
+    root = Path(scratch) / "watched"
+    root.mkdir()
+    (root / "small.txt").write_bytes(b"tiny")
+    (root / "big.txt").write_bytes(b"x" * 500)
+    stream = stream_directory(spark, str(root), max_file_bytes=100)
+    run_to_end(stream.writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/ck")
+    rows = {r.path.rsplit("/", 1)[1]: r for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert set(rows) == {"small.txt", "big.txt"}
+    assert rows["small.txt"].content == b"tiny" and rows["big.txt"].content is None
+    assert rows["big.txt"].length == 500
