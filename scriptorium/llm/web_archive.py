@@ -53,25 +53,25 @@ def write_archive(pages: DataFrame, folder: str, min_revisit: int = 0, date: str
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Every capture in the index, read from its byte range in the archive.
+    """Every record that the index lists, read from the archive.
 
     Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to``.
-    A response whose payload doesn't match its digest stops the job.
+    A response whose payload doesn't match its digest stops the job.  Files
+    are read where they lie; only places in them are matched with the index.
     """
     ship_by_value()
-    captures = read_index(spark, folder).groupBy("file").agg(F.collect_list(F.struct("offset", "length")).alias("ranges"))
-    files = _files(spark, f"{folder}/warc").join(captures, "file")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content, ranges in zip(batch["content"], batch["ranges"].to_pylist(), strict=True):
-                content = memoryview(content.as_buffer())
-                rows = [parse_record(content[r["offset"]:r["offset"] + r["length"]])[0] for r in ranges]
-                yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                    ("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
-                    ("record_type", pa.string()), ("refers_to", pa.int64())]))
+        for content, file in _contents(batches):
+            rows = [parse_record(record)[0] | {"file": file, "offset": offset, "length": length}
+                    for offset, length, record in members(content)]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([
+                ("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()),
+                ("refers_to", pa.int64()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]))
 
-    return files.select("content", "ranges").mapInArrow(run, FIELDS)
+    place = ["file", "offset", "length"]
+    records = _files(spark, f"{folder}/warc").select("content", "file").mapInArrow(run, f"{FIELDS}, file string, offset long, length long")
+    return records.join(read_index(spark, folder).select(*place), place).drop(*place)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +102,7 @@ def look_up(spark: SparkSession, folder: str, url: str) -> list[tuple[dict, byte
         at = bisect_left(lines, key + "\t")
         while at < len(lines) and lines[at].startswith(key + "\t"):
             _, file, offset, length = lines[at].split("\t")
-            found.append(parse_record(_read_range(spark, f"{folder}/warc/{file}", int(offset), int(length))))
+            found.append(parse_record(gzip.decompress(_read_range(spark, f"{folder}/warc/{file}", int(offset), int(length)))))
             at += 1
     return found
 
@@ -114,9 +114,9 @@ def url_key(url: str | None) -> str:
     return re.sub(r"[\x00-\x20\x7f]", "_", ",".join(reversed(host.lower().split("."))) + ")" + rest)
 
 
-def parse_record(data: bytes | memoryview) -> tuple[dict, bytes]:
-    """The fields of one compressed record, and its payload (empty for a revisit)."""
-    head, http, payload = gzip.decompress(data).split(b"\r\n\r\n", 2)
+def parse_record(record: bytes) -> tuple[dict, bytes]:
+    """The fields of one record, and its payload (empty for a revisit)."""
+    head, http, payload = record.split(b"\r\n\r\n", 2)
     payload = payload[:-4]
     fields = dict(re.findall(r"(?m)^([\w-]+): (.*?)\r?$", head.decode()))
     page, first = (int(number) if (number := fields.get(name, "")[10:-1]) else None for name in ("WARC-Record-ID", "WARC-Refers-To"))
