@@ -81,8 +81,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document, learned from labels not held out."""
     docs = _table(spark, tables_dir, "documents")
-    labelled = docs.filter(~_held_out()).join(_table(spark, tables_dir, "labels"), "doc_id")
-    scored = quality_score.score_quality(docs, quality_score.learn_quality(labelled))
+    model = quality_score.learn_quality(docs.filter(~_held_out()), _table(spark, tables_dir, "labels"))
+    scored = quality_score.score_quality(docs, model)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

@@ -61,15 +61,18 @@ def score_quality(docs: DataFrame, model: Model, neighbours: int = 25, id_col: s
     return rows.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
 
 
-def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
-                  sample: int = 4_000, dimensions: int = 64) -> Model:
-    """Fit the model on at most ``sample`` labelled documents, chosen by a hash
-    of the text.  Their whole texts are counted in Spark; only the counts, of
+def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  label_col: str = "quality", sample: int = 4_000, dimensions: int = 64) -> Model:
+    """Fit the model on at most ``sample`` labelled documents, chosen by a hash of
+    their ids.  Their whole texts are counted in Spark; only the counts, of
     fixed size, reach the driver.  Null labels don't count."""
     ship_by_value()
-    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label")).dropna(subset=["label"])
-    chosen = rows.orderBy(F.xxhash64("text"), "label").limit(sample)
-    got = chosen.repartition(8).mapInArrow(_sampled(), "label int, counts binary").toPandas()
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna().dropDuplicates(["id"])
+    ids = docs.select(F.col(id_col).alias("id"))
+    few = ids.join(known, "id").orderBy(F.xxhash64("id"), "id").limit(sample).distinct()
+    texts_of = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    chosen = texts_of.join(F.broadcast(few), "id").select("text", "label")
+    got = chosen.mapInArrow(_sampled(), "label int, counts binary").toPandas()
     if got.empty:
         return Model(np.zeros(TERMS, np.float32), np.zeros((TERMS, 0), np.float32), np.zeros((0, 0), np.float32), np.zeros(0))
     got = got.sort_values(["label", "counts"])  # so that reruns agree
