@@ -36,4 +36,4 @@ def media_type(content_type: Column | str) -> Column:
     first ';', trimmed and lower-cased (``text/plain; charset=UTF-8`` is
     ``text/plain``)."""
     c = _col(content_type)
-    return F.lower(F.trim(F.substring_index(c, ";", 1)))
+    return F.lower(F.regexp_replace(F.substring_index(c, ";", 1), r"(?U)^\s+|\s+$", ""))

@@ -26,19 +26,22 @@ from scriptorium.schemas import DEFAULT_KEY, MESSAGE_ID, METADATA_TYPE, RECORD_V
 REASONS = ["null_value", "bad_utf8", "bad_json", "bad_text", "bad_metadata"]
 
 
-# Whitespace JSON allows around a value.
-JSON_WHITESPACE = " \t\n\r"
+# The fields that are checked and kept; others are skipped unread.
+PARSED_AS = "array<struct<text: variant, metadata: variant>>"
+# The parser's own limits on long strings and deep nesting don't apply here.
+PARSER_LIMITS = {"maxStringLen": str(2**31 - 1), "maxNestingDepth": str(2**31 - 1)}
 
 
 def _parsed(value: Column) -> Column:
-    """The value parsed to VARIANT, or null when it is not UTF-8 JSON.
+    """The value's two fields as VARIANT, or null when it is not one UTF-8
+    JSON object.
 
-    The parser stops after the first complete value, so text after a closing
-    brace would pass; an object's text must end with '}' once trailing
-    whitespace is removed."""
+    The parser stops after the first complete value.  Inside brackets it has to
+    read on, so anything else behind the object fails or gives a second element."""
     text = value.cast("string")
-    ends_as_object = F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("}")
-    return F.when(F.is_valid_utf8(text) & ends_as_object, F.try_parse_json(text))
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), PARSED_AS, PARSER_LIMITS)
+    alone = F.get(F.filter(F.array(found), lambda x: F.size(x) == 1), F.lit(0))
+    return F.when(F.is_valid_utf8(text), F.get(alone, F.lit(0)))
 
 
 def with_validation(messages: DataFrame) -> DataFrame:
@@ -54,14 +57,14 @@ def with_validation(messages: DataFrame) -> DataFrame:
     # (and, below a repartition, inside the scan task).
     parsed = messages.select("*", F.inline_outer(F.array(F.struct(_parsed(value).alias("_v")))))
     v = F.col("_v")
-    text_v = F.variant_get(v, "$.text", "variant")
-    meta = F.try_variant_get(v, "$.metadata", "map<string,variant>")
+    text_v = v["text"]
+    meta = F.try_variant_get(v["metadata"], "$", "map<string,variant>")
     meta_ok = F.forall(F.map_values(meta), lambda x: (
         F.schema_of_variant(x).startswith("ARRAY<")
         & F.forall(x.cast("array<variant>"), lambda e: F.schema_of_variant(e) == "STRING")))
     reason = (F.when(value.isNull(), F.lit("null_value"))
               .when(~F.is_valid_utf8(value.cast("string")), F.lit("bad_utf8"))
-              .when(v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT<"), F.lit("bad_json"))
+              .when(v.isNull(), F.lit("bad_json"))
               .when(text_v.isNull() | (F.schema_of_variant(text_v) != "STRING"), F.lit("bad_text"))
               .when(meta.isNull() | ~meta_ok, F.lit("bad_metadata")))
     checked = parsed.withColumn("reason", reason)
@@ -69,9 +72,9 @@ def with_validation(messages: DataFrame) -> DataFrame:
     fields = {f.name: f.dataType for f in RECORD_VALUE.fields}
     return (checked
             .withColumn("text", F.when(valid, F.variant_get(
-                v, "$.text", fields["text"].simpleString())))
+                v["text"], "$", fields["text"].simpleString())))
             .withColumn("metadata", F.when(valid, F.variant_get(
-                v, "$.metadata", fields["metadata"].simpleString())).cast(METADATA_TYPE))
+                v["metadata"], "$", fields["metadata"].simpleString())).cast(METADATA_TYPE))
             .drop("_v"))
 
 
@@ -103,7 +106,7 @@ def quarantined(messages: DataFrame) -> DataFrame:
 def distinct_messages(df: DataFrame) -> DataFrame:
     """Removes repeated deliveries (rows sharing topic, partition, offset).
 
-    Runs as a hash aggregate with map-side partial aggregation, so copies in
+    Runs as an aggregate with map-side partial aggregation, so copies in
     the same task are dropped before the shuffle.
     """
     return df.dropDuplicates(MESSAGE_ID)

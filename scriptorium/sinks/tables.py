@@ -11,6 +11,8 @@ partitions are replaced.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,15 +43,17 @@ def upsert_partitions(rows: DataFrame, path: str, partition_by: list[str], key:
     """Idempotent write of ``rows`` into the table at ``path``."""
     spark = rows.sparkSession
     shared_dir(spark)
-    combined = rows
+    added = rows.dropDuplicates(key)
+    combined = added
     if _exists(spark, path):
         stored = spark.read.parquet(path)
         touched = rows.select(*partition_by).distinct()
         # Only partitions the new rows fall in are read back (a semi join on
         # the partition columns prunes the rest).
-        combined = stored.join(touched, partition_by, "left_semi") \
-            .select(*rows.columns).unionByName(rows)
-    merged = combined.dropDuplicates(key).checkpoint(eager=True)
+        # A stored row gives way to a new one with its key.
+        combined = (stored.join(touched, partition_by, "left_semi").join(added, key, "left_anti")
+                    .select(*rows.columns).unionByName(added))
+    merged = combined.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
@@ -74,10 +78,12 @@ def resume_and_commit(messages: DataFrame, commits: DataFrame, groups: DataFrame
     """Resumes ``group_id``: writes the messages it reads next to
     ``out_dir``, and only after that write succeeds appends the new commits
     to ``commits_dir``.  A failure before the commit makes the next run read
-    the same messages again (at least once), never skip them."""
+    the same messages again (at least once), never skip them.  Each run
+    writes a folder of its own under ``out_dir`` and returns that run's messages."""
     read = resume_from_commits(messages, commits, groups, group_id)
-    read.write.mode("append").parquet(out_dir)
-    written = read.sparkSession.read.parquet(out_dir)
+    run_dir = f"{out_dir}/run={uuid.uuid4().hex}"
+    read.write.parquet(run_dir)
+    written = read.sparkSession.read.parquet(run_dir)
     next_commits(written, group_id).write.mode("append").parquet(commits_dir)
     return written
 
