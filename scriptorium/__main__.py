@@ -18,13 +18,12 @@ import argparse
 
 from scriptorium.plans.ingest import ingest_files
 from scriptorium.session import build_session
-from scriptorium.sources.files import MAX_LOADABLE_BYTES, read_directory
+from scriptorium.sources.files import read_directory
 from scriptorium.streaming.topic import stream_document_statistics
 
 
 def _ingest(spark, args) -> None:
-    files = read_directory(spark, args.input, max_file_bytes=args.max_file_bytes or MAX_LOADABLE_BYTES,
-                           direct_only=True)
+    files = read_directory(spark, args.input, direct_only=True)
     recs = ingest_files(files, args.input, f"{args.out}/dump", f"{args.out}/topic",
                         bootstrap_servers=args.bootstrap_servers)
     failed = recs.where("error IS NOT NULL")
@@ -46,7 +45,6 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="output folder on shared storage")
     parser.add_argument("--master", default=None)
     parser.add_argument("--bootstrap-servers", default=None)
-    parser.add_argument("--max-file-bytes", type=int, default=None)
     parser.add_argument("--live", action="store_true")
     parser.add_argument("--shuffle-partitions", type=int, default=None,
                         help="shuffle and streaming-state partitions; a checkpoint keeps the "

@@ -10,7 +10,6 @@ from scriptorium.functions.metadata import metadata_value
 from scriptorium.functions.paths import extension, parent_folder, skipped_by_scan
 from scriptorium.operators.extract import extract_documents
 from scriptorium.operators.messages import valid_records
-from scriptorium.schemas import DEFAULT_KEY
 from scriptorium.sources.files import regular_files
 
 # How published versions are written in the Last-Modified metadata value.
@@ -54,11 +53,11 @@ def quarantine_failed_extractions(files: DataFrame) -> DataFrame:
             .select("path", F.col("outcome").alias("error"), "length", "modification_time"))
 
 
-def published_versions(messages: DataFrame) -> DataFrame:
-    """Distinct ``(path, version)`` published on the topic: the producer key
+def published_versions(messages: DataFrame, directory: str) -> DataFrame:
+    """Distinct ``(path, version)`` published for files under a folder: the producer key
     naming a file and the first Last-Modified value of a valid message
     (null when it has none).  Copies collapse in the aggregation."""
-    keyed = messages.where(F.col("key").isNotNull() & (F.col("key") != DEFAULT_KEY))
+    keyed = messages.where(F.col("key").startswith(directory.rstrip("/") + "/"))
     recs = valid_records(keyed, "key").select(
         F.col("key").alias("path"), metadata_value("metadata", "Last-Modified").alias("version"))
     return recs.dropDuplicates(["path", "version"])
@@ -72,12 +71,13 @@ def incremental_ingest(files: DataFrame, messages: DataFrame, directory: str) ->
     eligible = regular_files(files, directory).select(
         "path", "modification_time",
         F.date_trunc("second", "modification_time").alias("version_ts"))
-    versions = published_versions(messages)
+    versions = published_versions(messages, directory)
     version_ts = F.when(F.col("version").rlike(LAST_MODIFIED_PATTERN),
                         F.try_to_timestamp("version", F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
-    stamped = versions.select("path", version_ts.alias("version_ts")).dropDuplicates()
-    published = versions.select("path").distinct().withColumn("seen", F.lit(True))
-    unpublished = eligible.join(stamped, ["path", "version_ts"], "left_anti")
-    marked = unpublished.join(published, "path", "left")
+    # One row per file and version, and whether any of a file's is current.
+    marked = (eligible.join(versions.select("path", version_ts.alias("published"), F.lit(True).alias("seen")), "path", "left")
+              .groupBy("path", "modification_time")
+              .agg(F.max("seen").alias("seen"), F.max(F.col("published") == F.col("version_ts")).alias("current"))
+              .where(~F.coalesce("current", F.lit(False))))
     status = F.when(F.col("seen").isNull(), F.lit("new")).otherwise(F.lit("changed"))
     return marked.select("path", "modification_time", status.alias("status"))

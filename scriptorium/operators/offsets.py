@@ -104,33 +104,40 @@ def resume_from_commits(messages: DataFrame, commits: DataFrame, groups: DataFra
     """The messages ``group_id`` reads next, each once:
     ``partition, offset, key, value, timestamp``."""
     starts = start_offsets(messages, commits, groups, group_id)
-    distinct = messages.dropDuplicates(MESSAGE_ID)
     # ``starts`` has one row per topic partition; the planner broadcasts it
     # when its measured size allows and shuffles otherwise.
-    pending = distinct.join(starts, ["topic", "partition"], "inner") \
-        .where(F.col("offset") >= F.col("start_offset"))
+    # Copies are removed only from what is still to be read.
+    pending = messages.join(starts, ["topic", "partition"], "inner") \
+        .where(F.col("offset") >= F.col("start_offset")).dropDuplicates(MESSAGE_ID)
     return pending.select("partition", "offset", "key", "value", "timestamp")
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame, groups: DataFrame) -> DataFrame:
     """Per group and partition: committed position, end offset, lag and the
     number of distinct messages still to read."""
-    positions = messages.select(*MESSAGE_ID).dropDuplicates(MESSAGE_ID)
-    ends = partition_ends(positions)
-    # consumer_groups is a settings table with one row per group.  Its rows
-    # come in as one list (a scalar subquery) and every partition row expands
-    # into one row per group: exactly the rows this report has.
-    settings = groups.select(F.collect_list(F.struct("group_id", "auto_offset_reset"))).scalar()
-    grid = ends.select("*", F.inline(settings))
-    state = grid.join(latest_commits(commits), ["group_id", "topic", "partition"], "left")
-    committed_pairs = state.where(F.col("committed").isNotNull()).select(
-        "group_id", "topic", "partition", "committed")
-    behind = (positions.join(committed_pairs, ["topic", "partition"], "inner")
-              .where(F.col("offset") >= F.col("committed"))
-              .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("behind")))
-    counts = positions.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("total"))
-    out = state.join(behind, ["group_id", "topic", "partition"], "left") \
-        .join(counts, ["topic", "partition"], "left")
+    part = ["topic", "partition"]
+    positions = (messages.select(*MESSAGE_ID).dropDuplicates(MESSAGE_ID)
+                 .withColumn("bucket", F.floor(F.col("offset") / OFFSET_BUCKET)))
+    buckets = positions.groupBy(*part, "bucket").agg(F.count(F.lit(1)).alias("n"))
+    counts = positions.groupBy(*part).agg((F.max("offset") + 1).alias("end_offset"), F.count(F.lit(1)).alias("total"))
+    # The report has a row for every group and partition, so each group meets
+    # each partition once.
+    every = counts.withColumn("all", F.lit(0)).join(groups.select("group_id", "auto_offset_reset", F.lit(0).alias("all")), "all")
+    state = every.join(latest_commits(commits), ["group_id", *part], "left").withColumn(
+        "bucket", F.floor(F.col("committed") / OFFSET_BUCKET))
+    # Whole buckets behind a commit are summed; only the commit's own bucket
+    # is looked at message by message.
+    key = ["group_id", *part]
+    later = Window.partitionBy(*part).orderBy(F.col("bucket").desc(), F.col("n").isNotNull().desc()).rowsBetween(Window.unboundedPreceding, 0)
+    marks = state.where(F.col("committed").isNotNull()).select("group_id", *part, "bucket", "committed", F.lit(None).cast("bigint").alias("n"))
+    none = F.lit(None)
+    lined = buckets.select(none.cast("string").alias("group_id"), *part, "bucket", none.cast("bigint").alias("committed"), "n").union(marks)
+    through = (lined.withColumn("through", F.sum("n").over(later)).where(F.col("committed").isNotNull())
+               .select(*key, "through"))
+    before = (positions.join(marks.select("group_id", *part, "bucket", "committed"), [*part, "bucket"])
+              .where(F.col("offset") < F.col("committed")).groupBy(*key).agg(F.count(F.lit(1)).alias("before")))
+    out = (state.join(through, key, "left").join(before, key, "left")
+           .withColumn("behind", F.coalesce("through", F.lit(0)) - F.coalesce("before", F.lit(0))))
     reset = F.col("auto_offset_reset")
     pending = (F.when(F.col("committed").isNotNull(), F.coalesce("behind", F.lit(0)))
                .when(reset == "earliest", F.col("total"))

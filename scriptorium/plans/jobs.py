@@ -75,8 +75,11 @@ def extract_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_failed_extractions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Files whose extraction fails, with the reason."""
-    return file_ops.quarantine_failed_extractions(_files(spark, tables_dir))
+    """Write the files whose extraction fails, with the reason, to a
+    quarantine table; returns that table."""
+    out = fresh_dir(spark, "failed-files")
+    file_ops.quarantine_failed_extractions(_files(spark, tables_dir)).write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def extraction_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,8 +93,15 @@ def file_inventory_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_ingest(spark: SparkSession, tables_dir: str, directory: str = INBOX) -> DataFrame:
-    """Eligible files of the folder never published or changed since publishing."""
-    return file_ops.incremental_ingest(_files(spark, tables_dir), _messages(spark, tables_dir), directory)
+    """Ingest the eligible files of the folder that were never published or
+    changed since; returns these files.  Their messages carry the versions."""
+    out = fresh_dir(spark, "incremental-ingest")
+    files, messages = _files(spark, tables_dir), _messages(spark, tables_dir)
+    file_ops.incremental_ingest(files, messages, directory).write.parquet(f"{out}/pending")
+    pending = spark.read.parquet(f"{out}/pending")
+    ingest.ingest_files(files.join(pending.select("path"), "path", "left_semi"), directory, f"{out}/dump", f"{out}/topic",
+                        key_by_path=True, quarantine_dir=f"{out}/quarantine")
+    return pending
 
 
 def ingest_directory(spark: SparkSession, tables_dir: str, directory: str = INBOX) -> DataFrame:
@@ -126,7 +136,9 @@ def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message position with its validity and the first failed check."""
+    """Every message position with its validity and the first failed check;
+    invalid messages are written to a quarantine table."""
+    tables.write_quarantine(_messages(spark, tables_dir), fresh_dir(spark, "validation") + "/quarantine")
     return msg.validate_messages(_messages(spark, tables_dir))
 
 
@@ -177,11 +189,13 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_from_commits(spark: SparkSession, tables_dir: str, group_id: str = STATS_GROUP) -> DataFrame:
-    """The messages a consumer group reads next after a restart."""
-    return offsets.resume_from_commits(_messages(spark, tables_dir),
-                                       read_commits(spark, f"{tables_dir}/consumer_commits.parquet"),
-                                       read_groups(spark, f"{tables_dir}/consumer_groups.parquet"),
-                                       group_id)
+    """The messages a consumer group reads next after a restart; its new
+    offsets are committed once they are written."""
+    out = fresh_dir(spark, "resume")
+    return tables.resume_and_commit(_messages(spark, tables_dir),
+                                    read_commits(spark, f"{tables_dir}/consumer_commits.parquet"),
+                                    read_groups(spark, f"{tables_dir}/consumer_groups.parquet"),
+                                    group_id, f"{out}/messages", f"{out}/commits")
 
 
 # --- per-document functions ----------------------------------------------
@@ -223,9 +237,9 @@ def keyword_search(spark: SparkSession, tables_dir: str, keywords=DEFAULT_KEYWOR
     return words.keyword_search(_messages(spark, tables_dir), keywords)
 
 
-def malformed_date_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents whose date is present but unreadable."""
-    return stats.malformed_dates(_messages(spark, tables_dir))
+def malformed_date_report(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Documents whose date is present but unreadable; ``strict`` fails on the first."""
+    return stats.malformed_dates(_messages(spark, tables_dir), strict)
 
 
 # --- statistics -----------------------------------------------------------

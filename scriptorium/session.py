@@ -8,7 +8,6 @@ runs in local mode, which is the case for tests and single-machine runs.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -79,9 +78,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the shared working folder for one run."""
-    base = shared_dir(spark)
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder under the shared working folder for one run;
+    Spark creates it with the first table written there."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

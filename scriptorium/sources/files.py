@@ -44,14 +44,12 @@ BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, co
 MAX_LOADABLE_BYTES = 2147483647
 
 
-def read_directory(spark: SparkSession, directory: str, max_file_bytes: int = MAX_LOADABLE_BYTES,
-                   direct_only: bool = False) -> DataFrame:
+def read_directory(spark: SparkSession, directory: str, direct_only: bool = False) -> DataFrame:
     """Files under ``directory`` (any depth) as rows with their bytes.
 
     ``recursiveFileLookup`` keeps partition-like folder names such as
-    ``k=v`` from hiding the top-level files.  Files larger than
-    ``max_file_bytes`` (by default the largest the source can load) are kept
-    as rows with null content, so extraction reports them as unreadable
+    ``k=v`` from hiding the top-level files.  Files larger than the
+    source can load are kept as rows with null content, so extraction reports them as unreadable
     instead of failing the job; the size filter is pushed into the source, so
     their bytes are never read.  ``direct_only`` keeps only the folder's
     direct children, filtering on the file metadata column so nested files
@@ -68,8 +66,8 @@ def read_directory(spark: SparkSession, directory: str, max_file_bytes: int = MA
         return df.select(F.col("path"), F.col("modificationTime").alias("modification_time"),
                          F.col("length"), F.col("content"))
 
-    loadable = load().where(F.col("length") <= max_file_bytes)
-    too_large = load().where(F.col("length") > max_file_bytes) \
+    loadable = load().where(F.col("length") <= MAX_LOADABLE_BYTES)
+    too_large = load().where(F.col("length") > MAX_LOADABLE_BYTES) \
         .select("path", "modification_time", "length", F.lit(None).cast("binary").alias("content"))
     return loadable.unionByName(too_large)
 
@@ -110,11 +108,10 @@ def stream_files(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(folder)
 
 
-def stream_directory(spark: SparkSession, directory: str, max_files_per_trigger: int | None = None,
-                     max_file_bytes: int = MAX_LOADABLE_BYTES) -> DataFrame:
+def stream_directory(spark: SparkSession, directory: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New files appearing under ``directory``, as a stream of file rows.
 
-    As in ``read_directory``, files larger than ``max_file_bytes`` arrive
+    As in ``read_directory``, files too large for the source arrive
     with null content: a second stream over the folder lists them without
     reading their bytes."""
     def load() -> DataFrame:
@@ -126,7 +123,7 @@ def stream_directory(spark: SparkSession, directory: str, max_files_per_trigger:
             F.col("path"), F.col("modificationTime").alias("modification_time"),
             F.col("length"), F.col("content"))
 
-    loadable = load().where(F.col("length") <= max_file_bytes)
-    too_large = load().where(F.col("length") > max_file_bytes) \
+    loadable = load().where(F.col("length") <= MAX_LOADABLE_BYTES)
+    too_large = load().where(F.col("length") > MAX_LOADABLE_BYTES) \
         .select("path", "modification_time", "length", F.lit(None).cast("binary").alias("content"))
     return loadable.unionByName(too_large)

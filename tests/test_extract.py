@@ -132,7 +132,7 @@ def test_scan_and_regular_files(spark):
     assert direct == {"a.txt", "é.txt", "b c+d%.txt"}
 
 
-def test_real_directory_ingest(spark, scratch):
+def test_real_directory_ingest(spark, scratch, monkeypatch):
     root = Path(scratch) / "in dir"
     (root / "k=v").mkdir(parents=True)
     (root / "sub").mkdir()
@@ -147,8 +147,9 @@ def test_real_directory_ingest(spark, scratch):
     direct = read_directory(spark, str(root), direct_only=True)
     assert sorted(r.path for r in direct.select("path").collect()) == sorted(
         r.path for r in regular_files(files, directory).select("path").collect())
-    capped = {r.path.rsplit("/", 1)[1]: r for r in read_directory(spark, str(root), max_file_bytes=100,
-                                                                   direct_only=True).collect()}
+    with monkeypatch.context() as m:
+        m.setattr("scriptorium.sources.files.MAX_LOADABLE_BYTES", 100)
+        capped = {r.path.rsplit("/", 1)[1]: r for r in read_directory(spark, str(root), direct_only=True).collect()}
     assert set(capped) == {r.path.rsplit("/", 1)[1] for r in direct.collect()}
     assert capped["long.txt"].content is None and capped["a.txt"].content is not None
     recs = ingest.ingest_files(files, directory, f"{scratch}/dump", f"{scratch}/topic")
@@ -194,14 +195,15 @@ def test_pages_html(spark, data_dir):
             assert entity not in r.text
 
 
-def test_stream_directory_keeps_large_files(spark, scratch):
+def test_stream_directory_keeps_large_files(spark, scratch, monkeypatch):
     from scriptorium.sources.files import stream_directory
     from scriptorium.streaming.common import run_to_end
     root = Path(scratch) / "watched"
     root.mkdir()
     (root / "small.txt").write_bytes(b"tiny")
     (root / "big.txt").write_bytes(b"x" * 500)
-    stream = stream_directory(spark, str(root), max_file_bytes=100)
+    monkeypatch.setattr("scriptorium.sources.files.MAX_LOADABLE_BYTES", 100)
+    stream = stream_directory(spark, str(root))
     run_to_end(stream.writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/ck")
     rows = {r.path.rsplit("/", 1)[1]: r for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert set(rows) == {"small.txt", "big.txt"}

@@ -124,3 +124,11 @@ def test_resume_from_commits(spark, tables):
         exp = {(m["partition"], m["offset"]) for m in msgs if m["offset"] >= starts[m["partition"]]}
         got = [(r.partition, r.offset) for r in run.collect()]
         assert len(got) == len(set(got)) and set(got) == exp
+
+
+def test_lag_counts_alike_in_small_buckets(spark, tables, monkeypatch):
+    args = (read_topic(spark, f"{tables}/topic_messages.parquet"), read_commits(spark, f"{tables}/consumer_commits.parquet"),
+            read_groups(spark, f"{tables}/consumer_groups.parquet"))
+    whole = sorted(map(tuple, offsets.consumer_lag(*args).collect()), key=repr)
+    monkeypatch.setattr(offsets, "OFFSET_BUCKET", 7)
+    assert sorted(map(tuple, offsets.consumer_lag(*args).collect()), key=repr) == whole

@@ -115,11 +115,12 @@ def test_latest_start_skips_existing(spark, topic_parts, scratch):
 def test_watermark_drops_only_late(spark, topic_parts, scratch):
     tables, folder = topic_parts
     streams.watermarked_window_stats(spark, folder, f"{scratch}/w", f"{scratch}/ck", window="1 hour",
-                                     delay="365 days")
+                                     delay="1 hour")
     got = {r.window_start: r.n for r in spark.read.parquet(f"{scratch}/w").collect()}
     batch = {r.window_start: r.n
              for r in stats.windowed_stats(read_topic(spark, f"{tables}/topic_messages.parquet"), "1 hour").collect()}
-    assert got.items() <= batch.items()
+    # Late messages are missing and the newest windows are still open.
+    assert got and all(n <= batch[start] for start, n in got.items())
 
 
 def test_stream_ingest_once_per_path(spark, data_dir, scratch):
@@ -169,10 +170,10 @@ def test_report_per_batch_skips_empty_batches(spark, scratch, capsys):
     streams.stream_document_statistics(spark, folder, out, ck, report=True, keep_reports=True)
     streams.stream_document_statistics(spark, folder, out, ck, report=True, keep_reports=True)
     printed = capsys.readouterr().out
-    assert printed.count("New data received") == 2
-    order = [printed.index(s) for s in ["New data received", "|count|", "|resource_name|", "|  word|",
-                                        "Stats about document names:", "Stats about document authors:",
-                                        "Stats about document creation years:", "Stats about document types:"]]
+    assert printed.count("Batch ") == 2
+    order = [printed.index(s) for s in ["Batch ", "|count|", "|resource_name|", "|  word|",
+                                        "Documents by file name", "Documents by author",
+                                        "Documents by year", "Documents by format"]]
     assert order == sorted(order)
     batches = streams.read_batch_statistics(spark, out).collect()
     counts = sorted((r.batch_id, r.n) for r in batches if r.stat == "doc_count")
@@ -224,38 +225,11 @@ def test_watermark_drops_messages_behind_it(spark, scratch):
     assert got == {0: 1, 25: 1, 30: 1, 60: 1}
 
 
-def test_bounded_dedupe(spark, topic_parts, scratch):
+def test_trigger_limit_cuts_a_backlog_into_batches(spark, topic_parts, scratch):
+    from pathlib import Path
     tables, folder = topic_parts
-    streams.stream_topic(spark, folder, f"{scratch}/copy", f"{scratch}/ck", dedupe_delay="3650 days")
-    copy = spark.read.parquet(f"{scratch}/copy")
-    n = len(brute.distinct(brute.load(tables, "topic_messages")))
-    assert copy.count() == n == copy.select("partition", "offset").distinct().count()
-
-
-def test_bounded_dedupe_drops_behind_watermark(spark, scratch):
-    import datetime as dt
-    import os
-
-    import pyarrow as pa
-    folder = f"{scratch}/topic"
-    os.makedirs(folder)
-    base = dt.datetime(2026, 3, 2, 12, 0, 0, tzinfo=dt.timezone.utc)
-    schema = pa.schema([("key", pa.string()), ("value", pa.binary()), ("topic", pa.string()),
-                        ("partition", pa.int32()), ("offset", pa.int64()),
-                        ("timestamp", pa.timestamp("us", tz="UTC")), ("timestamp_type", pa.int32())])
-
-    def write(name, rows):
-        # Made-up messages for the test: (offset, minutes after base).
-        data = [{"key": "data", "value": b'{"text": "t", "metadata": {}}', "topic": "extraction",
-                 "partition": 0, "offset": off, "timestamp": base + dt.timedelta(minutes=mins),
-                 "timestamp_type": 0} for off, mins in rows]
-        pq.write_table(pa.Table.from_pylist(data, schema=schema), f"{folder}/{name}")
-
-    out, ck = f"{scratch}/copy", f"{scratch}/ck"
-    write("a.parquet", [(1, 0), (2, 30)])
-    streams.stream_topic(spark, folder, out, ck, dedupe_delay="10 minutes")
-    write("b.parquet", [(2, 30), (3, 5), (4, 25)])
-    streams.stream_topic(spark, folder, out, ck, dedupe_delay="10 minutes")
-    got = sorted(r.offset for r in spark.read.parquet(out).collect())
-    # Offset 2 again is a copy; offset 3 lies behind the watermark (minute 20).
-    assert got == [1, 2, 4]
+    files = len(list(Path(folder).glob("*.parquet")))
+    streams.stream_document_statistics(spark, folder, f"{scratch}/s", f"{scratch}/ck", report=False, max_files_per_trigger=1)
+    assert spark.read.parquet(f"{scratch}/s/increments").select("batch_id").distinct().count() == files > 1
+    total = streams.read_window_statistics(spark, f"{scratch}/s").where("stat = 'doc_count'").groupBy().sum("n").first()[0]
+    assert total == stats.doc_count(read_topic(spark, f"{tables}/topic_messages.parquet")).first()[0]
