@@ -16,6 +16,7 @@ from scriptorium.functions.dates import doc_year as year_of
 from scriptorium.functions.metadata import metadata_value as first_value
 from scriptorium.functions.metadata import render_record as render
 from scriptorium.operators import extract, files as file_ops, messages as msg, offsets, stats, words
+from scriptorium.operators.parsers import parse_first_pdf_stream
 from scriptorium.plans import ingest, report
 from scriptorium.schemas import DEFAULT_KEY, DEFAULT_TOPIC, MESSAGE_ID
 from scriptorium.session import fresh_dir
@@ -356,6 +357,14 @@ def approx_token_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 # --- sinks ------------------------------------------------------------------
 
+def extract_with_added_parsers(spark: SparkSession, tables_dir: str,
+                               parsers: dict[str, extract.Parser] | None = None) -> DataFrame:
+    """Text and metadata of every file, with parsers added by media type; by
+    default a small one for PDF."""
+    added = {"application/pdf": parse_first_pdf_stream} if parsers is None else parsers
+    return extract.extract_documents(_files(spark, tables_dir), parsers=added)
+
+
 def write_text_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dump every valid record and read the dump back as lines."""
     out = fresh_dir(spark, "dump")

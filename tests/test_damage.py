@@ -96,3 +96,25 @@ def test_a_file_first_seen_empty_is_ingested_once_filled(spark, scratch):
     messages = spark.read.parquet(scratch + "/out/topic").collect()
     assert sorted(json.loads(bytes(m["value"]))["text"] for m in messages) == ["x", "y", "z"]
     assert len({m["offset"] for m in messages}) == 3
+
+
+def test_added_parsers_serve_their_own_types_only(spark, tables):
+    from scriptorium.plans import jobs
+
+    def broken(data: bytes):
+        raise RuntimeError("made up for the test")
+
+    plain = {r["path"]: r for r in jobs.extract_documents(spark, tables).collect()}
+    added = {r["path"]: r for r in jobs.extract_with_added_parsers(spark, tables).collect()}
+    failed = {r["path"]: r for r in jobs.extract_with_added_parsers(spark, tables, {"application/pdf": broken}).collect()}
+    changed = {path for path in plain if plain[path] != added[path]}
+    assert changed and added.keys() == plain.keys()
+    for path in changed:
+        assert plain[path]["error"] == "unsupported"
+        assert failed[path]["error"] == "corrupt" and failed[path]["text"] is None
+        if added[path]["error"] is None:
+            metadata = added[path]["metadata"]
+            assert added[path]["text"] and metadata["Content-Type"] == ["application/pdf"]
+            assert metadata["dc:format"][0].startswith("application/pdf; version=1.") and metadata["resourceName"]
+    assert any(added[path]["error"] is None for path in changed)
+    assert all(failed[path] == plain[path] for path in plain.keys() - changed)
