@@ -105,18 +105,21 @@ def approx_distinct_words(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     return words.agg(F.approx_count_distinct("w", rsd).cast("double").alias("words_est"))
 
 
-def frequent_words(messages: DataFrame, report_share: float = 0.00075) -> DataFrame:
-    """Words making up at least ``report_share`` of all tokens, with counts.
-
-    Counts are exact (a per-word aggregation with map-side combining), so the
-    reported set contains every word at or above twice that share and none
-    below two thirds of it; the threshold comes from the corpus total as a
-    scalar subquery.
+def frequent_words(messages: DataFrame, share: float = 0.001) -> DataFrame:
+    """``word, n_est``: every word that makes up at least ``share`` of all words.
+
+    One pass feeds a frequent-items sketch whose size depends on ``share``
+    alone, so the vocabulary is neither held nor shuffled.  An estimate is never
+    below the true count and at most a quarter of ``share`` of all words above
+    it; words below three quarters of ``share`` are never reported.  ``share``
+    must be at least 0.00002, as Spark's sketches hold a million words.
     """
-    counts = corpus_word_counts(messages).select("word", "n")
-    total = counts.agg(F.sum("n")).scalar()
-    return counts.where(F.col("n") >= total * F.lit(report_share)) \
-        .select("word", F.col("n").alias("n_est"))
+    found = tokenized(messages).select(F.explode_outer("tokens").alias("w")).where(F.col("w").isNotNull())
+    top = found.agg(F.count("w").alias("total"),
+                    F.expr(f"approx_top_k(w, {round(2 / share)}, {round(12 / share)})").alias("top"))
+    return (top.select("total", F.inline("top"))
+            .where(F.col("count") >= F.col("total") * F.lit(share))
+            .select(F.col("item").alias("word"), F.col("count").alias("n_est")))
 
 
 def token_count_quantiles(messages: DataFrame, probabilities: Sequence[float] = (0.5, 0.9, 0.99),

@@ -10,6 +10,8 @@ read back.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scriptorium.functions.dates import doc_year as year_of
@@ -40,8 +42,9 @@ def _topic(tables_dir: str) -> str:
     return f"{tables_dir}/topic_messages.parquet"
 
 
-def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_messages(spark, _topic(tables_dir))
+def _messages(spark: SparkSession, tables_dir: str, start: Mapping[int, int] | None = None,
+              end: Mapping[int, int] | None = None) -> DataFrame:
+    return read_messages(spark, _topic(tables_dir), start=start, end=end)
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,9 +134,11 @@ def run_ingest_and_report(spark: SparkSession, tables_dir: str, directory: str =
 
 # --- topic reads and message checks ------------------------------------------
 
-def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic read as a batch, each message position once."""
-    return offsets.distinct_positions(_messages(spark, tables_dir))
+def read_topic(spark: SparkSession, tables_dir: str, start: Mapping[int, int] | None = None,
+               end: Mapping[int, int] | None = None) -> DataFrame:
+    """The topic read as a batch, each message position once.  ``start`` and
+    ``end`` (exclusive) bound the offsets of the partitions they name."""
+    return offsets.distinct_positions(_messages(spark, tables_dir, start, end))
 
 
 def validate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,9 +295,11 @@ def metadata_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.metadata_key_inventory(_messages(spark, tables_dir))
 
 
-def batch_document_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Document count and counts per name, author, year and format."""
-    return stats.batch_document_statistics(_messages(spark, tables_dir))
+def batch_document_statistics(spark: SparkSession, tables_dir: str, start: Mapping[int, int] | None = None,
+                              end: Mapping[int, int] | None = None) -> DataFrame:
+    """Document count and counts per name, author, year and format, over the
+    offsets from ``start`` to ``end`` as in ``read_topic``."""
+    return stats.batch_document_statistics(_messages(spark, tables_dir, start, end))
 
 
 def windowed_stats(spark: SparkSession, tables_dir: str, length: str = "1 second") -> DataFrame:
