@@ -1,26 +1,28 @@
 """Command line: ingest a folder, then report statistics as documents arrive.
 
-    python -m scriptorium ingest  --input file:/srv/inbox --out /shared/run
+    python -m scriptorium ingest  --input file:/srv/inbox --out /shared/run [--live]
     python -m scriptorium report  --topic /shared/run/topic --out /shared/run/stats [--live]
     python -m scriptorium run     --input file:/srv/inbox --out /shared/run [--live]
 
 ``ingest`` extracts every eligible file directly in ``--input`` and writes the
 text dump (``OUT/dump``) and the topic (``OUT/topic``, or Kafka with
 ``--bootstrap-servers``).  ``report`` reads the topic as a stream and prints
-the report for each micro-batch; ``--live`` keeps it running with a
-one-second trigger until stopped, otherwise it processes what is there and
-exits.  ``run`` does both.
+the report for each micro-batch.  ``run`` does both.  ``--live`` keeps them
+running with a one-second trigger until stopped; otherwise they process what is
+there and exit.  Live ingest watches the folder and writes under ``OUT/live``.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from scriptorium.plans.ingest import ingest_files
+from scriptorium.plans.ingest import ingest_files, stream_ingest
 from scriptorium.session import build_session
-from scriptorium.sources.files import read_directory
+from scriptorium.sources.files import qualified_path, read_directory
 from scriptorium.streaming.topic import stream_document_statistics
 
+LIVE = {"processingTime": "1 second"}
+
 
 def _ingest(spark, args) -> None:
     files = read_directory(spark, args.input, direct_only=True)
@@ -31,10 +33,17 @@ def _ingest(spark, args) -> None:
     failed.select("path", "error").show(20, truncate=False)
 
 
-def _report(spark, args, topic: str) -> None:
-    trigger = {"processingTime": "1 second"} if args.live else None
-    stream_document_statistics(spark, topic, f"{args.out}/stats", f"{args.out}/checkpoint",
-                               trigger=trigger, report=True, bootstrap_servers=args.bootstrap_servers)
+def _report(spark, args, topic: str, out: str) -> None:
+    stream_document_statistics(spark, topic, f"{out}/stats", f"{out}/checkpoint", trigger=LIVE if args.live else None,
+                               report=True, bootstrap_servers=args.bootstrap_servers, wait=not args.live)
+
+
+def _watch(spark, args, out: str) -> None:
+    # The report can start before the first file arrives.
+    topic = qualified_path(spark, f"{out}/topic")
+    topic.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(topic)
+    stream_ingest(spark, None, args.input, out, f"{out}/ingest-checkpoint", trigger=LIVE,
+                  bootstrap_servers=args.bootstrap_servers, wait=False)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -53,10 +62,16 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions,
                           **{"spark.checkpoint.dir": f"{args.out}/spark-checkpoints"})
     spark.sparkContext.setLogLevel("ERROR")
-    if args.command in ("ingest", "run"):
+    watching = args.live and args.command != "report"
+    out = f"{args.out}/live" if watching else args.out
+    if watching:
+        _watch(spark, args, out)
+    elif args.command != "report":
         _ingest(spark, args)
-    if args.command in ("report", "run"):
-        _report(spark, args, args.topic or f"{args.out}/topic")
+    if args.command != "ingest":
+        _report(spark, args, args.topic or f"{out}/topic", out)
+    if args.live:
+        spark.streams.awaitAnyTermination()
     spark.stop()
 
 

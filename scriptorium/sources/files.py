@@ -27,12 +27,16 @@ def read_file_table(spark: SparkSession, path: str) -> DataFrame:
     return spread(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FILES.fields]), ["path"])
 
 
+def qualified_path(spark: SparkSession, directory: str):
+    """The folder as a Hadoop path with its scheme; as a string it begins the
+    paths of the files that Spark finds there."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(directory)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath)
+
+
 def _qualified_uri(spark: SparkSession, directory: str) -> str:
     """The folder as Spark writes file URIs: scheme included, percent-encoded."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(directory)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    uri = fs.makeQualified(hpath).toUri().toString().rstrip("/")
+    uri = qualified_path(spark, directory).toUri().toString().rstrip("/")
     # Local files are written "file:/..." in file metadata, never "file:///...".
     return "file:/" + uri[len("file:///"):] if uri.startswith("file:///") else uri
 

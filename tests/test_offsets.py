@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from scriptorium.operators import offsets
+from scriptorium.plans import jobs
 from scriptorium.sources.commits import read_commits, read_groups
 from scriptorium.sources.topic import read_topic
 from tests import brute
@@ -132,3 +133,10 @@ def test_lag_counts_alike_in_small_buckets(spark, tables, monkeypatch):
     whole = sorted(map(tuple, offsets.consumer_lag(*args).collect()), key=repr)
     monkeypatch.setattr(offsets, "OFFSET_BUCKET", 7)
     assert sorted(map(tuple, offsets.consumer_lag(*args).collect()), key=repr) == whole
+
+
+def test_reads_between_offsets(spark, tables):
+    got = jobs.read_topic(spark, tables, start={0: 3}, end={0: 9, 1: 5}).collect()
+    want = {(m["partition"], m["offset"]) for m in brute.load(tables, "topic_messages")}
+    want = {(p, o) for p, o in want if (p != 0 or 3 <= o < 9) and (p != 1 or o < 5)}
+    assert len(got) == len(want) and {(r.partition, r.offset) for r in got} == want

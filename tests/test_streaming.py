@@ -178,6 +178,9 @@ def test_report_per_batch_skips_empty_batches(spark, scratch, capsys):
     batches = streams.read_batch_statistics(spark, out).collect()
     counts = sorted((r.batch_id, r.n) for r in batches if r.stat == "doc_count")
     assert [n for _, n in counts] == [2, 1]
+    words = {(r.batch_id, r.group_key, r.n) for r in batches if r.stat == "first_doc_words"}
+    assert words == {(counts[0][0], "Hello", 1), (counts[0][0], "World.", 1), (counts[1][0], "again", 1)}
+    assert sorted(r.group_key for r in batches if r.stat == "preview") == ["a.txt", "a.txt", "b.txt"]
     last = max(b for b, _ in counts)
     assert {(r.group_key, r.n) for r in batches if r.batch_id == last and r.stat == "name"} == {("a.txt", 1)}
     lines = {}
@@ -233,3 +236,20 @@ def test_trigger_limit_cuts_a_backlog_into_batches(spark, topic_parts, scratch):
     assert spark.read.parquet(f"{scratch}/s/increments").select("batch_id").distinct().count() == files > 1
     total = streams.read_window_statistics(spark, f"{scratch}/s").where("stat = 'doc_count'").groupBy().sum("n").first()[0]
     assert total == stats.doc_count(read_topic(spark, f"{tables}/topic_messages.parquet")).first()[0]
+
+
+def test_watched_folder_reaches_the_report(spark, tmp_path):
+    folder, out = tmp_path / "in box", str(tmp_path / "out")
+    (folder / "deeper").mkdir(parents=True)
+    for name in ("a.txt", "deeper/b.txt", ".hidden.txt"):
+        (folder / name).write_text("made up")
+
+    def names():
+        ingest.stream_ingest(spark, None, str(folder), out, f"{out}/ck1")
+        streams.stream_document_statistics(spark, f"{out}/topic", f"{out}/stats", f"{out}/ck2", report=False)
+        rows = streams.read_window_statistics(spark, f"{out}/stats").where("stat = 'name'")
+        return {r.group_key: r.n for r in rows.groupBy("group_key").agg(F.sum("n").alias("n")).collect()}
+
+    assert names() == {"a.txt": 1}
+    (folder / "c.txt").write_text("made up too")
+    assert names() == {"a.txt": 1, "c.txt": 1}
