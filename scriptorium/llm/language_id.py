@@ -41,10 +41,10 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
     ship_by_value()
     text = F.col(text_col).cast("string")
     rows = docs.select(F.col(id_col).alias("id"), F.when(text.rlike(r"\p{L}"), text).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, model = texts.WordFinder(), shared.value
+        find, model = texts.WordFinder(), Model(**shared.value)
         names = np.array([*model.languages, "und"], object)
         for batch in batches:
             for low, high in texts.chunks(batch["text"]):

@@ -42,10 +42,10 @@ def score_quality(docs: DataFrame, model: Model, neighbours: int = 25, id_col: s
     """
     ship_by_value()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, model = texts.WordFinder(lower=False), shared.value
+        find, model = texts.WordFinder(lower=False), Model(**shared.value)
         most = min(neighbours, len(model.labels))
         for batch in batches:
             for low, high in _parts(batch["text"]):
