@@ -115,8 +115,8 @@ def stream_topic_source(spark: SparkSession, path: str | None = None, *,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     folder, glob = folder_and_glob(path)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    # Subfolders such as batch_id=0 may appear later; they must not add columns.
+    reader = reader.option("pathGlobFilter", glob) if glob else reader.option("recursiveFileLookup", "true")
     return _conform(reader.parquet(folder))
 
 

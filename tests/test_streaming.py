@@ -253,3 +253,20 @@ def test_watched_folder_reaches_the_report(spark, tmp_path):
     assert names() == {"a.txt": 1}
     (folder / "c.txt").write_text("made up too")
     assert names() == {"a.txt": 1, "c.txt": 1}
+
+
+def test_live_report_starts_before_the_first_file(spark, tmp_path):
+    folder, out = tmp_path / "in", str(tmp_path / "out")
+    folder.mkdir()
+    (tmp_path / "out" / "topic").mkdir(parents=True)
+    report = streams.stream_document_statistics(spark, f"{out}/topic", f"{out}/stats", f"{out}/ck2", report=False,
+                                                trigger={"processingTime": "1 second"}, wait=False)
+    try:
+        report.processAllAvailable()
+        (folder / "a.txt").write_text("made up")
+        ingest.stream_ingest(spark, None, str(folder), out, f"{out}/ck1")
+        report.processAllAvailable()
+    finally:
+        report.stop()
+    rows = streams.read_window_statistics(spark, f"{out}/stats").where("stat = 'name'").collect()
+    assert [(r.group_key, r.n) for r in rows] == [("a.txt", 1)]
