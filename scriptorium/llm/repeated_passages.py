@@ -3,7 +3,8 @@
 Texts are cut into chunks where a gear rolling hash of the last 16 bytes
 says so.  As cuts depend on nearby content alone, an insertion moves only the
 cuts around it, and a shared passage falls into the same chunks wherever it
-stands.  Chunks are compared by digest.
+stands.  What is compared, by digest, are runs of successive chunks that
+together have enough words.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     Returns the rows of ``docs``, with ``text_col`` without what was removed, and
     ``removed`` behind the other columns, an array of ``start, end`` character positions
-    in the old text.  A passage goes when chunks that add up to ``min_words``
-    words follow each other and each also stands in a document with a smaller
+    in the old text.  A passage goes when successive chunks that add up to
+    ``min_words`` words also follow each other in one document with a smaller
     id.  A chunk has four words on average, and the ends of a passage mostly
     lie inside chunks that differ, so the default catches passages of 50 words
     and leaves a few words at their ends.  White space between words doesn't
@@ -38,39 +39,45 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     ship_by_value()
     others = F.struct(*[F.col(c) for c in docs.columns if c != text_col]).alias("others")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), others)
-    chunks = rows.select("id", "text").filter("id is not null").mapInArrow(_digests, "id long, digest long")
-    shared = (chunks.groupBy("digest").agg(F.min("id").alias("owner"), F.max("id").alias("last"))
+    runs = rows.select("id", "text").filter("id is not null").mapInArrow(_digests(min_words), "id long, digest long")
+    shared = (runs.groupBy("digest").agg(F.min("id").alias("owner"), F.max("id").alias("last"))
               .filter("owner < last").select("digest", "owner"))
-    repeats = (chunks.join(shared, "digest").filter("id > owner")
+    repeats = (runs.join(shared, "digest").filter("id > owner")
                .groupBy("id").agg(F.collect_set("digest").alias("repeats")))
     kind = f"others {rows.schema['others'].dataType.simpleString()}, text string, removed array<struct<start: long, end: long>>"
     out = rows.join(repeats, "id", "left").drop("id").mapInArrow(_without(min_words), kind)
     return out.select(*[F.col("text").alias(c) if c == text_col else F.col(f"others.`{c}`") for c in docs.columns], "removed")
 
 
-def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cut = Chunker()
-    for batch in batches:
-        for low, high in texts.chunks(batch["text"]):
-            _, _, first, digests = cut(batch["text"].slice(low, high - low))
-            ids = batch["id"].to_numpy(zero_copy_only=False)[low:high]
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, np.diff(first))), pa.array(digests)], ["id", "digest"])
+def _digests(min_words: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cut = Chunker(min_words)
+        for batch in batches:
+            for low, high in texts.chunks(batch["text"]):
+                _, _, _, first, digests = cut(batch["text"].slice(low, high - low))
+                ids = batch["id"].to_numpy(zero_copy_only=False)[low:high]
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, np.diff(first))), pa.array(digests)], ["id", "digest"])
+    return run
 
 
 class Chunker:
-    """Cuts texts into chunks of whole words; make one in each task."""
+    """Cuts texts into chunks of whole words and joins successive chunks into
+    runs of at least ``min_words`` words; make one in each task."""
 
-    def __init__(self):
+    def __init__(self, min_words: int):
+        self.min_words = max(1, min_words)
         self.find = texts.WordFinder(lower=False)
         self.gear = (self.find.table >> np.uint64(48)).astype(np.uint16)
 
-    def __call__(self, column: pa.Array) -> tuple[texts.Words, np.ndarray, np.ndarray, np.ndarray]:
-        """The words, the first word of each chunk (and the end), the first
-        chunk of each text (and the end), and the digest of each chunk."""
+    def __call__(self, column: pa.Array) -> tuple[texts.Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The words, the first word of each run and the one behind it, the
+        first run of each text (and the end), and the digest of each run.  A
+        run begins at every chunk that has enough words from there on."""
         found = self.find(column)
         n = len(found.start)
         if not n:
-            return found, np.zeros(1, np.int64), np.zeros(len(column) + 1, np.int64), np.zeros(0, np.int64)
+            none = np.zeros(0, np.int64)
+            return found, none, none, np.zeros(len(column) + 1, np.int64), none
         rolling = self.gear[found.data]
         step = 1
         while step < WINDOW:  # sums over twice as many bytes each time
@@ -88,34 +95,40 @@ class Chunker:
             self.find.grow(n)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(found.hashes * self.find.powers[:n], out=sums[1:])
-        digests = texts.mix((sums[begins[1:]] - sums[begins[:-1]]) * self.find.inverses[begins[:-1]])
-        return found, begins, np.searchsorted(begins, found.first), digests.view(np.int64)
+        last = np.searchsorted(begins, begins + self.min_words)
+        text_end = found.first[np.searchsorted(found.first, begins, "right").clip(max=len(column))]
+        whole = np.append(begins, n + 1)[last] <= text_end
+        begin, end = begins[whole], begins[last[whole]]
+        digests = texts.mix((sums[end] - sums[begin]) * self.find.inverses[begin])
+        return found, begin, end, np.searchsorted(begin, found.first), digests.view(np.int64)
 
 
 def _without(min_words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut = Chunker()
+        cut = Chunker(min_words)
         for batch in batches:
             for low, high in texts.chunks(batch["text"]):
                 part = batch.slice(low, high - low)
                 out, removed = part["text"].to_pylist(), [[] for _ in range(high - low)]
-                found, begins, first, digests = cut(part["text"])
+                found, begin, end, first, digests = cut(part["text"])
                 ends = np.append(found.start, len(found.data))
                 for d, repeats in enumerate(part["repeats"]):
                     if not repeats.is_valid or out[d] is None:
                         continue
-                    own = slice(first[d], first[d + 1])
-                    repeated = np.isin(digests[own], repeats.values.to_numpy())
-                    edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated, [0]]))) + first[d]
+                    repeated = np.flatnonzero(np.isin(digests[first[d]:first[d + 1]], repeats.values.to_numpy())) + first[d]
+                    if not len(repeated):
+                        continue
+                    # Runs that overlap or touch go as one passage.
+                    apart = begin[repeated[1:]] > end[repeated[:-1]]
+                    passages = zip(begin[repeated[np.append(True, apart)]], end[repeated[np.append(apart, True)]], strict=True)
                     text, base = out[d].encode(), texts.text_offsets(part["text"])
                     base, keep, at = base[d] - base[0], [], 0
-                    for a, b in zip(begins[edges[::2]], begins[edges[1::2]], strict=True):
-                        if b - a >= min_words:
-                            start = int(found.start[a] - base)
-                            end = int(ends[b] - base) if b < found.first[d + 1] else len(text)
-                            keep.append(text[at:start])
-                            removed[d].append({"start": len(text[:start].decode()), "end": len(text[:end].decode())})
-                            at = end
+                    for a, b in passages:
+                        start = int(found.start[a] - base)
+                        stop = int(ends[b] - base) if b < found.first[d + 1] else len(text)
+                        keep.append(text[at:start])
+                        removed[d].append({"start": len(text[:start].decode()), "end": len(text[:stop].decode())})
+                        at = stop
                     out[d] = b"".join([*keep, text[at:]]).decode()
                 yield pa.RecordBatch.from_arrays(
                     [part["others"], pa.array(out, pa.string()),

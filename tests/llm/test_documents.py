@@ -87,6 +87,14 @@ def test_repeated_passages_go_from_later_documents_only(spark):
     assert all(got[k + 3]["text"] == t for k, t in enumerate(ODD))
 
 
+def test_phrases_known_from_several_documents_stay(spark):
+    words = _prose(7, 120).split()
+    known = [" ".join(words[k:k + 15]) for k in range(0, 110, 5)]
+    texts = [*[f"{_prose(40 + k, 30)} {phrase} {_prose(80 + k, 30)}" for k, phrase in enumerate(known)], " ".join(words)]
+    got = repeated_passages.remove_repeated_passages(_docs(spark, texts)).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == dict(enumerate(texts))
+
+
 def test_text_statistics_equal_plain_python(spark):
     texts = [*ODD, "a b c a b c a b c", "l1 x\nl1 x\n\n \nl1 x", "# é* | <b> É!", _prose(6, 300) + " " + _prose(6, 40)]
     for row in quality_rules.text_statistics(_docs(spark, texts)).collect():
