@@ -1,10 +1,10 @@
 """Remove passages that repeat across documents.
 
-Texts are cut into chunks where a gear rolling hash of the last 16 bytes
-says so.  As cuts depend on nearby content alone, an insertion moves only the
-cuts around it, and a shared passage falls into the same chunks wherever it
-stands.  What is compared, by digest, are runs of successive chunks that
-together have enough words.
+Texts are cut into chunks where a gear rolling hash of the last few words
+says so.  As cuts depend on nearby words alone, an insertion moves only the
+cuts around it, white space moves none, and a shared passage falls into the
+same chunks wherever it stands.  What is compared, by digest, are runs of
+successive chunks that together have enough words.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from ..shipping import ship_by_value
 from . import texts
 
-WINDOW = 16
+#: Words that decide on a cut behind them, a power of two.
+WINDOW = 2
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -67,7 +68,6 @@ class Chunker:
     def __init__(self, min_words: int):
         self.min_words = max(1, min_words)
         self.find = texts.WordFinder(lower=False)
-        self.gear = (self.find.table >> np.uint64(48)).astype(np.uint16)
 
     def __call__(self, column: pa.Array) -> tuple[texts.Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The words, the first word of each run and the one behind it, the
@@ -78,15 +78,14 @@ class Chunker:
         if not n:
             none = np.zeros(0, np.int64)
             return found, none, none, np.zeros(len(column) + 1, np.int64), none
-        rolling = self.gear[found.data]
+        rolling = found.hashes.copy()
         step = 1
-        while step < WINDOW:  # sums over twice as many bytes each time
-            rolling[step:] += rolling[:-step] << np.uint16(step)
+        while step < WINDOW:  # sums over twice as many words each time
+            rolling[step:] += rolling[:-step] << np.uint64(step * 64 // WINDOW)
             step *= 2
-        offsets = texts.text_offsets(column)
-        from_start = found.end - np.repeat(offsets[:-1] - offsets[0], np.diff(found.first))
-        # The two highest bits depend on all 16 bytes.
-        after = (rolling[found.end - 1] >> np.uint16(14) == 0) & (from_start >= WINDOW)
+        from_start = np.arange(1, n + 1) - np.repeat(found.first[:-1], np.diff(found.first))
+        # The two highest bits depend on all words of the window.
+        after = (rolling >> np.uint64(62) == 0) & (from_start >= WINDOW)
         begins = np.ones(n + 1, bool)
         begins[1:] = after
         begins[found.first] = True

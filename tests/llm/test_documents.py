@@ -87,6 +87,15 @@ def test_repeated_passages_go_from_later_documents_only(spark):
     assert all(got[k + 3]["text"] == t for k, t in enumerate(ODD))
 
 
+def test_repeated_passages_are_found_whatever_the_white_space(spark):
+    rng, passages = random.Random(9), [_prose(k, 100) for k in range(200, 215)]
+    other = ["".join(w + rng.choice([" ", "  ", "\n", "\t", "\r\n"]) for w in p.split()) for p in passages]
+    texts = [*[f"{_prose(300 + k, 30)} {p} {_prose(400 + k, 30)}" for k, p in enumerate(passages)],
+             *[f"{_prose(500 + k, 30)} {p} {_prose(600 + k, 30)}" for k, p in enumerate(other)]]
+    got = {r["doc_id"]: r["text"] for r in repeated_passages.remove_repeated_passages(_docs(spark, texts)).collect()}
+    assert all((len(_words(got[k])) < 100) == (k >= 15) for k in got)
+
+
 def test_phrases_known_from_several_documents_stay(spark):
     words = _prose(7, 120).split()
     known = [" ".join(words[k:k + 15]) for k in range(0, 110, 5)]
