@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.ordering import number_rows
-from .tables import saved
+from .tables import numbered, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 NEWTON_STEPS = 60
@@ -22,7 +22,8 @@ CORRECTIONS = 4
 
 
 def mix_copies(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3,
-               id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+               id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+               row_col: str | None = None) -> DataFrame:
     """Decide how often each document goes into the mix.
 
     Sources in code point order, null last, weigh ``weights``, again and again,
@@ -32,11 +33,12 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: in
     Returns one row per input row: ``id_col``, ``size`` in words (null text: 0),
     ``source_size``, the source's ``target``, ``copies`` (0 to ``most``),
     ``taken``, which is copies times size, and ``row``, the row's
-    ``monotonically_increasing_id()`` in ``docs``.  Repeated rows count one by
-    one, and reruns agree.
+    number from ``row_col``, without which rows are numbered for this result
+    only.  Repeated rows count one by one, and reruns agree.
     """
+    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
     rows = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+        row.alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     rows = saved(rows, "sizes")
     sources = _with_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
@@ -53,8 +55,9 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: in
 
 def mix(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as ``mix_copies`` says."""
-    copies = mix_copies(docs, **options).filter("copies > 0").select(F.col("row").alias("_row"), F.col("copies").alias("_copies"))
-    return (docs.withColumn("_row", F.monotonically_increasing_id()).join(copies, "_row")
+    rows_of = numbered(docs)
+    copies = mix_copies(rows_of, row_col="_row", **options).filter("copies > 0").select(F.col("row").alias("_row"), F.col("copies").alias("_copies"))
+    return (rows_of.join(copies, "_row")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..shipping import ship_by_value
 from . import texts
-from .tables import components, group_starts, roots, saved, whole_groups
+from .tables import components, group_starts, numbered, roots, saved, whole_groups
 
 BANDS, ROWS = 24, 4
 BITS = 4
@@ -31,13 +31,14 @@ BUCKET, SHINGLES = 2_048, 1_000_000
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    words: int = 5, similarity: float = 0.75) -> DataFrame:
+                    words: int = 5, similarity: float = 0.75, row_col: str | None = None) -> DataFrame:
     """Group near copies; one row per input row.
 
     Returns ``id_col, n_shingles, component_id, kept, row``: the number of distinct
     shingles, the smallest id that can be reached over links, whether it is the
-    row's own, and the row's ``monotonically_increasing_id()`` in ``docs``.  Words are compared with A-Z in lower case; a text
-    with fewer words than a shingle has them all as one.  Null and wordless
+    row's own, and the row's number from ``row_col``, without which rows are
+    numbered for this result only.  Words are compared with A-Z in lower case; a
+    text with fewer words than a shingle has them all as one.  Null and wordless
     texts have no shingles and no links.  A row with a null id is kept and has
     a null component.  Rows with equal sets, repeated rows too, are in one
     group, and those with the smallest id are all kept.
@@ -46,7 +47,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bands once in 9,000 times, and groups are mostly held together by many pairs.
     """
     ship_by_value()
-    texts_of = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
+    texts_of = docs.select(row.alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = saved(texts_of.mapInArrow(_sketch(words), "row long, id long, n long, digest binary, bits binary, bands array<long>"),
                      "sketches")
     linked = sketches.filter("n > 0 and id is not null")
@@ -69,10 +71,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Keep one row of each group of near copies, and all rows with a null id."""
-    groups = near_duplicates(docs, **options).filter("kept")
+    rows_of = numbered(docs)
+    groups = near_duplicates(rows_of, row_col="_row", **options).filter("kept")
     rows = (groups.filter("component_id is not null").groupBy("component_id").agg(F.min("row").alias("_row")).select("_row")
             .union(groups.filter("component_id is null").select("row")))
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(rows, "_row").select(*docs.columns)
+    return rows_of.join(rows, "_row").select(*docs.columns)
 
 
 def _sketch(words: int):

@@ -21,6 +21,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Save a table with a unique number for each row in ``_row``.  Numbers
+    made anew in a second scan can differ, as files may be split otherwise."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str],
                  rows: int = 20_000, size: int = 4_000_000) -> Iterator[pa.Table]:
     """Gather sorted batches into tables of some length that never part rows

@@ -72,6 +72,24 @@ def test_dropping_near_duplicates_keeps_one_row_of_a_group_and_null_ids(spark):
     assert Counter(r["doc_id"] for r in left.collect()) == {5: 1, None: 1, 6: 1}
 
 
+def test_documents_survive_a_second_scan_that_splits_files_otherwise(spark, scratch):
+    texts = [_prose(k, 40) for k in range(40)]
+    _docs(spark, texts).repartition(8).write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    unique, mixed = near_duplicates.drop_near_duplicates(docs), mixture.mix(docs, weights=(1,), most=1)
+    joined = {"spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+    try:
+        for name, value in joined.items():
+            spark.conf.set(name, value)
+        assert docs.rdd.getNumPartitions() == 1
+        assert sorted(r["doc_id"] for r in unique.collect()) == list(range(40))
+        whole = {r["doc_id"] for r in mixed.collect()}
+    finally:
+        for name in joined:
+            spark.conf.unset(name)
+    assert len(whole) == mixed.count() > 20
+
+
 def test_repeated_passages_go_from_later_documents_only(spark):
     passage, own = _prose(5, 90), [_prose(k, 60) for k in range(20, 26)]
     texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]}\n{passage}\n{own[3]}", own[4], *ODD, None]
