@@ -28,6 +28,8 @@ BITS = 4
 MARGIN = 0.2
 #: Sketches and shingles that one task compares with each other at a time.
 BUCKET, SHINGLES = 2_048, 1_000_000
+#: Documents in one block of shingle sets, as each pair of them takes memory.
+DOCUMENTS = 1_000
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -165,7 +167,9 @@ def _estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _compare_sets(texts_of: DataFrame, members: DataFrame, words: int, similarity: float) -> DataFrame:
     """Edges that join the documents of each proposed group whose full sets are similar."""
     keys = ["group", "i", "j"]
-    dealt = _in_blocks(members.select("node", "group", "id", "digest", "n"), "group", "n", SHINGLES)
+    # A short text counts as a full share of its block, which limits their number.
+    share = F.greatest("n", F.lit(SHINGLES // DOCUMENTS)).alias("share")
+    dealt = _in_blocks(members.select("node", "group", "id", "digest", share), "group", "share", SHINGLES)
     rows = texts_of.drop("row").join(dealt, "id").select(*keys, "node", "digest", "text")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

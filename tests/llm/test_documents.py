@@ -66,6 +66,19 @@ def test_a_group_larger_than_a_block_stays_whole(spark, monkeypatch):
     assert {r["component_id"] for r in got} == {0}
 
 
+def test_many_short_near_copies_are_compared_a_few_at_a_time(spark, monkeypatch):
+    compare = near_duplicates._similar
+
+    def limited(sets, similarity):
+        assert len(sets) <= 100
+        return compare(sets, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_similar", limited)
+    monkeypatch.setattr(near_duplicates, "DOCUMENTS", 25, raising=False)
+    got = near_duplicates.near_duplicates(_docs(spark, [f"{_prose(8, 19)} last{k}" for k in range(300)])).collect()
+    assert [r["component_id"] for r in got] == [0] * 300
+
+
 def test_dropping_near_duplicates_keeps_one_row_of_a_group_and_null_ids(spark):
     text = _prose(3, 50)
     left = near_duplicates.drop_near_duplicates(_docs(spark, [text, text, text, text, _prose(4, 50)], [5, 5, 9, None, 6]))
