@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from . import language_id, mixture, near_duplicates, neighbours, packing, quality_rules, quality_score, repeated_passages, url_rules, web_archive
+from . import (
+    alignment, language_id, merkle, mixture, near_duplicates, neighbours, packing, quality_rules, quality_score, repeated_passages,
+    toxicity, url_rules, web_archive,
+)
 
 #: Host, path and verdict: what to crawl of a few sites and languages.
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -23,9 +26,9 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def _held_out() -> Column:
-    """A quarter of the documents, by id, which no model learns from."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+def _held_out(parts: int = 4, part: int = 2) -> Column:
+    """A part of the documents, by id, which a model doesn't learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,3 +97,36 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return packing.pack(_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens of every document correspond, and how usual that is.
+
+    ``tokenizer_dir`` (or the environment variable TOKENIZER_DIR) holds
+    ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_tokens(_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                     os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof in the dataset's Merkle tree, checked against a copy
+    of the documents in which every seventh one, by hash, has another length."""
+    length = F.col("n_chars").cast("long")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, length + 1).otherwise(length)
+    proofs = merkle.dataset_manifest(_table(spark, tables_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"],
+                                     copy={"n_chars": changed})
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"),
+                         "folded_root", "verified")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score and the toxic spans of every document, learned from labels not held out."""
+    docs, held_out = _table(spark, tables_dir, "documents"), _held_out(5, 0)
+    model = toxicity.learn_toxicity(docs.filter(~held_out), _table(spark, tables_dir, "labels"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")

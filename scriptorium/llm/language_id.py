@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from ..shipping import ship_by_value
 from . import texts
+from .chains import follow, scaled
 
 FEATURES = 1 << 18
-#: Words whose chain is followed together; longer texts are joined from such blocks.
-BLOCK = 64
 
 
 @dataclass
@@ -55,7 +54,7 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
                 if len(some) and model.languages:
                     words, word = np.unique(found.hashes, return_inverse=True)
                     scores = np.exp(_scores(found, model.weights, words))[word]
-                    before, after = _chains(scores, found.first, np.exp(model.switches))
+                    before, after = follow(scores, found.first, np.exp(model.switches))
                     chances = before * after
                     chances /= chances.sum(axis=1, keepdims=True)
                     totals = np.add.reduceat(chances, found.first[some])
@@ -117,44 +116,6 @@ def _scores(found: texts.Words, weights: np.ndarray, words: np.ndarray) -> np.nd
     return np.clip(out - out.max(axis=1, keepdims=True), -30, 0)
 
 
-def _chains(scores: np.ndarray, first: np.ndarray, switch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward and backward vectors of every word, each scaled to sum to 1.
-
-    ``first`` says where each text begins.  Texts are cut into blocks; what a
-    whole block does to a vector is one matrix, which carries the state from
-    block to block, and all blocks are then followed at once.
-    """
-    k, counts = scores.shape[1], np.diff(first)
-    blocks = -(-counts // BLOCK)
-    begins = np.repeat(first[:-1], blocks) + BLOCK * (np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks))
-    ends = np.minimum(begins + BLOCK, np.repeat(first[1:], blocks))
-    steps = [np.flatnonzero(begins + t < ends) for t in range(BLOCK)]
-    whole = np.repeat(np.eye(k)[None], len(begins), 0)
-    for t, live in enumerate(steps):
-        new = (whole[live] @ switch) * scores[begins[live] + t][:, None]
-        whole[live] = new / new.sum(axis=(1, 2), keepdims=True)
-    enter, leave = np.full((len(begins), k), 1 / k), np.full((len(begins), k), 1 / k)
-    at = np.cumsum(blocks) - blocks
-    for j in range(1, int(blocks.max(initial=0))):
-        now = at[blocks > j] + j
-        enter[now] = _scaled((enter[now - 1][:, None] @ whole[now - 1])[:, 0])
-        now = (at + blocks)[blocks > j] - 1 - j
-        leave[now] = _scaled((whole[now + 1] @ leave[now + 1][:, :, None])[:, :, 0])
-    before, after = np.empty_like(scores), np.empty_like(scores)
-    for t, live in enumerate(steps):
-        word = begins[live] + t
-        enter[live] = before[word] = _scaled((enter[live] @ switch) * scores[word])
-    for t, live in reversed(list(enumerate(steps))):
-        word = begins[live] + t
-        after[word] = leave[live]
-        leave[live] = _scaled((leave[live] * scores[word]) @ switch.T)
-    return before, after
-
-
-def _scaled(x: np.ndarray) -> np.ndarray:
-    return x / x.sum(axis=-1, keepdims=True)
-
-
 def _fit(runs: pa.Array, language: np.ndarray, languages: list[str], steps: int) -> Model:
     """Raise the likelihood of the labels by gradient steps of adapted length."""
     found, k = texts.WordFinder()(runs), len(languages)
@@ -184,8 +145,8 @@ def _fit(runs: pa.Array, language: np.ndarray, languages: list[str], steps: int)
     for _ in range(steps):
         own = np.add.reduceat(weights[feature], begins)
         scores, switch = np.exp(np.clip(own - own.max(axis=1, keepdims=True), -30, 0))[word], np.exp(switches)
-        before, after = _chains(scores, first, switch)
-        miss = wanted - _scaled(before * after)
+        before, after = follow(scores, first, switch)
+        miss = wanted - scaled(before * after)
         by_word = np.stack([np.bincount(word, miss[:, j], len(at)) for j in range(k)], 1)[owner]
         slope = np.stack([np.bincount(feature, by_word[:, j], FEATURES) for j in range(k)], 1) - 0.02 * weights
         past += slope ** 2

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -16,9 +15,7 @@ from pyspark.sql import functions as F
 
 from ..shipping import ship_by_value
 from .tables import saved
-
-#: How byte-level BPE vocabularies of this kind split a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from .tokens import Encoder, Vocabulary, read_vocabulary
 
 
 def pack(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, end_id: int = 0,
@@ -26,7 +23,7 @@ def pack(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, end_id: i
     """Place every document in a sequence of at most ``max_tokens`` tokens.
 
     A document is its text's tokens and ``end_id``; null counts as empty, and
-    names of special tokens in a text are ordinary text.  Longer documents are
+    names of special tokens in a text give these tokens.  Longer documents are
     cut into pieces of ``max_tokens``, of which the first may be shorter.
     ``tokenizer_file`` is the JSON file of a byte-level BPE tokenizer.
 
@@ -43,12 +40,10 @@ def pack(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, end_id: i
     the pieces within their length and looks up their places.
     """
     ship_by_value()
-    with open(tokenizer_file, encoding="utf-8") as f:
-        ranks = _byte_ranks(json.load(f))
-    ranks = docs.sparkSession.sparkContext.broadcast(ranks)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(vars(read_vocabulary(tokenizer_file)))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     pieces = saved(rows.mapInArrow(
-        _tokenize(ranks, max_tokens, end_id),
+        _tokenize(vocabulary, max_tokens, end_id),
         "id long, piece int, start long, length long, ids_crc32 long, part int, nth long"), "pieces")
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     earlier = W.partitionBy("length").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
@@ -89,15 +84,14 @@ def best_fit(lengths: dict[int, int], room: int) -> list[tuple[int, int, int, in
     return places
 
 
-def _tokenize(ranks, room: int, end_id: int) -> Callable:
+def _tokenize(vocabulary, room: int, end_id: int) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-        encode = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={}).encode_to_numpy
+        encode = Encoder(Vocabulary(**vocabulary.value), special=True)
         part, seen = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             out = []
             for doc, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), end_id).astype("<u4")
                 end, piece, start = len(ids) % room or room, 0, 0
                 while start < len(ids):
                     out.append((doc, piece, start, end - start, zlib.crc32(ids[start:end].tobytes()), part, seen[end - start]))
@@ -109,14 +103,3 @@ def _tokenize(ranks, room: int, end_id: int) -> Callable:
                     [pa.array(column, kind) for column, kind in zip(zip(*out, strict=True), kinds, strict=True)],
                     ["id", "piece", "start", "length", "ids_crc32", "part", "nth"])
     return run
-
-
-def _byte_ranks(tokenizer: dict) -> dict[bytes, int]:
-    """Ordinary tokens as bytes.  The file writes each byte as a visible
-    character: itself where it is one, else the next free code point from 256 on."""
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte_of = {chr(b): b for b in visible}
-    byte_of |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in visible)}
-    special = {token["content"] for token in tokenizer.get("added_tokens", [])}
-    return {bytes(byte_of[c] for c in token): rank
-            for token, rank in tokenizer["model"]["vocab"].items() if token not in special}
