@@ -27,20 +27,24 @@ REASONS = ["null_value", "bad_utf8", "bad_json", "bad_text", "bad_metadata"]
 
 
 # The fields that are checked and kept; others are skipped unread.
-PARSED_AS = "array<struct<text: variant, metadata: variant>>"
-# The parser's own limits on long strings and deep nesting don't apply here.
-PARSER_LIMITS = {"maxStringLen": str(2**31 - 1), "maxNestingDepth": str(2**31 - 1)}
+PARSED_AS = "array<struct<text: variant, metadata: variant, end: long>>"
+# The parser's own limits on long strings and deep nesting don't apply here, and
+# neither do its additions to JSON.
+PARSER_OPTIONS = {"maxStringLen": str(2**31 - 1), "maxNestingDepth": str(2**31 - 1),
+                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _parsed(value: Column) -> Column:
     """The value's two fields as VARIANT, or null when it is not one UTF-8
     JSON object.
 
-    The parser stops after the first complete value.  Inside brackets it has to
-    read on, so anything else behind the object fails or gives a second element."""
+    The parser stops after the first complete value.  So the value is read as the
+    first of two elements, of which the second holds the value's hash: it is only
+    found in its place if the value is one object and closes nothing else."""
     text = value.cast("string")
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), PARSED_AS, PARSER_LIMITS)
-    alone = F.get(F.filter(F.array(found), lambda x: F.size(x) == 1), F.lit(0))
+    end = F.xxhash64(text)
+    found = F.from_json(F.concat(F.lit("["), text, F.lit(',{"end":'), end.cast("string"), F.lit("}]")), PARSED_AS, PARSER_OPTIONS)
+    alone = F.get(F.filter(F.array(found), lambda x: (F.size(x) == 2) & (F.get(x, F.lit(1))["end"] == end)), F.lit(0))
     return F.when(F.is_valid_utf8(text), F.get(alone, F.lit(0)))
 
 
@@ -86,6 +90,14 @@ def validate_messages(messages: DataFrame) -> DataFrame:
             .select("partition", "offset", F.col("reason").isNull().alias("valid"), "reason"))
 
 
+def checked_messages(messages: DataFrame) -> DataFrame:
+    """Every distinct message with its ``reason`` (null when valid); only invalid
+    ones keep their value."""
+    checked = with_validation(messages)
+    value = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return checked.select("key", value, *MESSAGE_ID, "timestamp", "reason").dropDuplicates(MESSAGE_ID)
+
+
 def valid_records(messages: DataFrame, *columns: str) -> DataFrame:
     """Valid messages as records: message identity, ``text``, ``metadata``
     and any extra message ``columns`` asked for.  Copies are not removed."""

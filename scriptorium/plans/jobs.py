@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scriptorium.functions.dates import doc_year as year_of
 from scriptorium.functions.metadata import metadata_value as first_value
@@ -144,8 +145,12 @@ def read_topic(spark: SparkSession, tables_dir: str, start: Mapping[int, int] |
 def validate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message position with its validity and the first failed check;
     invalid messages are written to a quarantine table."""
-    tables.write_quarantine(_messages(spark, tables_dir), fresh_dir(spark, "validation") + "/quarantine")
-    return msg.validate_messages(_messages(spark, tables_dir))
+    out = fresh_dir(spark, "validation")
+    # Parsed once, with the values of invalid messages only.
+    msg.checked_messages(_messages(spark, tables_dir)).write.parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    checked.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
+    return checked.select("partition", "offset", F.col("reason").isNull().alias("valid"), "reason")
 
 
 def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,8 +343,12 @@ def first_doc_words_per_window(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def console_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-window report as numbered lines."""
-    return report.console_report(_messages(spark, tables_dir))
+    """The per-window report as numbered lines; prints the first window's."""
+    out = fresh_dir(spark, "report")
+    report.console_report(_messages(spark, tables_dir)).write.parquet(out)
+    lines = spark.read.parquet(out)
+    report.print_sections(lines)
+    return lines
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,10 +425,11 @@ def stream_topic(spark: SparkSession, tables_dir: str, starting: str = "earliest
     return spark.read.parquet(f"{out}/messages").select(*MESSAGE_COLUMNS)
 
 
-def stream_doc_info(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Projected rows of a checkpointed stream over the topic."""
+def stream_doc_info(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Projected rows of a checkpointed stream over the topic.  By default it ends
+    with what is there; ``{"processingTime": "1 second"}`` goes on until stopped."""
     out = fresh_dir(spark, "stream-doc-info")
-    topic_streams.stream_doc_info(spark, _topic(tables_dir), out, f"{out}/checkpoint")
+    topic_streams.stream_doc_info(spark, _topic(tables_dir), out, f"{out}/checkpoint", trigger)
     return spark.read.parquet(f"{out}/rows").drop("batch_id")
 
 
@@ -431,10 +441,10 @@ def stream_text_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_document_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-window statistics summed from a checkpointed stream."""
+    """Per-window statistics summed from a checkpointed stream, which prints
+    each batch's windows as they are counted."""
     out = fresh_dir(spark, "stream-stats")
-    topic_streams.stream_document_statistics(spark, _topic(tables_dir), out, f"{out}/checkpoint",
-                                             report=False)
+    topic_streams.stream_document_statistics(spark, _topic(tables_dir), out, f"{out}/checkpoint")
     return topic_streams.read_window_statistics(spark, out)
 
 

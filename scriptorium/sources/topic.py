@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from scriptorium.schemas import DEFAULT_TOPIC, MESSAGES
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGES.fields]
+# How much of a backlog one batch of a stream takes.
+FILES_PER_BATCH, OFFSETS_PER_BATCH = 100, 1_000_000
 
 
 def _conform(df: DataFrame) -> DataFrame:
@@ -96,10 +98,13 @@ def stream_topic_source(spark: SparkSession, path: str | None = None, *,
                         bootstrap_servers: str | None = None,
                         topic: str = DEFAULT_TOPIC,
                         starting: str = "earliest",
-                        max_files_per_trigger: int | None = None,
-                        max_offsets_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = FILES_PER_BATCH,
+                        max_offsets_per_trigger: int | None = OFFSETS_PER_BATCH) -> DataFrame:
     """The topic as an unbounded DataFrame.
 
+    A backlog comes in batches of at most ``max_files_per_trigger`` message files,
+    or ``max_offsets_per_trigger`` Kafka messages; None takes all at once.
+
     ``path`` is a folder of Parquet message files, or a single file inside
     a folder (the stream then watches the folder, filtered to that name).
     ``starting='latest'`` on Kafka is passed to the source; for the Parquet

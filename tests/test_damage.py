@@ -31,6 +31,12 @@ def _messages(spark, values):
     ('{"text": "a", "metadata": {}}}', "bad_json"),
     ('{"text": "a", "metadata": {}} junk}', "bad_json"),
     ('{"text": "a", "metadata": {}}, {"text": "a", "metadata": {}}', "bad_json"),
+    ('{"text": "a", "metadata": {}}]', "bad_json"),
+    ('{"text": "a", "metadata": {}}] junk', "bad_json"),
+    ('{"text": "a", "metadata": {}},{}]', "bad_json"),
+    ('{"text": "a", "metadata": {}},{"end": 1}] junk', "bad_json"),
+    ("{'text': 'a', 'metadata': {}}", "bad_json"),
+    ('{"text": "a", "metadata": {}, "more": NaN}', "bad_json"),
     ('["a"]', "bad_json"),
     ("", "bad_json"),
     ('{"text": 5, "metadata": {}}', "bad_text"),
@@ -62,6 +68,38 @@ def test_files_that_confuse_a_parser_leave_the_others_alone(spark):
     assert all(r["error"] is None and r["text"] for r in got.values())
 
 
+def _packed(members: dict[str, str], method: int = zipfile.ZIP_DEFLATED) -> bytes:
+    data = io.BytesIO()
+    with zipfile.ZipFile(data, "w", method) as z:
+        for name, text in members.items():
+            z.writestr(name, text)
+    return data.getvalue()
+
+
+def test_damaged_packages_leave_the_others_alone(spark):
+    space = 'xmlns:text="urn:oasis:names:tc:opendocument:xmlns:text:1.0"'
+    odt = {"mimetype": "application/vnd.oasis.opendocument.text", "content.xml": f'<a {space}><text:p><text:s text:c="99999999999999999999"/></text:p></a>'}
+    lzma = bytearray(_packed({"word/document.xml": "<a>" + "text " * 500 + "</a>"}, zipfile.ZIP_LZMA))
+    lzma[60:90] = b"\xff" * 30
+    files = {"good.txt": b"fine", "spaces.odt": _packed(odt), "lzma.docx": bytes(lzma)}
+    rows = [(f"file:/in/{name}", None, len(data), bytearray(data)) for name, data in files.items()]
+    table = spark.createDataFrame(rows, "path string, modification_time timestamp, length long, content binary")
+    got = {r["path"].rsplit("/", 1)[1]: (r["text"], r["error"]) for r in extract_documents(table).collect()}
+    assert got == {"good.txt": ("fine", None), "spaces.odt": (None, "corrupt"), "lzma.docx": (None, "corrupt")}
+
+
+@pytest.mark.parametrize("result", [("x", {"Author": 7}), ("x", {"Author": ["a", 7]}), (None, {}), ("x", None), "x"])
+def test_what_an_added_parser_wrongly_returns_stays_with_its_file(spark, result):
+    rows = [("file:/in/a.pdf", None, 9, bytearray(b"%PDF-1.4\n")), ("file:/in/b.txt", None, 1, bytearray(b"b"))]
+    table = spark.createDataFrame(rows, "path string, modification_time timestamp, length long, content binary")
+    got = extract_documents(table, parsers={"application/pdf": lambda data: result}).collect()
+    assert {(r["text"], r["error"]) for r in got} == {(None, "corrupt"), ("b", None)}
+
+
+def test_html_choices_are_words_of_their_own():
+    assert parse_html(b"<html><select><option>red</option><option>blue</option></select>")[0].split() == ["red", "blue"]
+
+
 def test_html_keeps_text_for_readers_without_scripts():
     assert "seen" in parse_html(b"<html><body><noscript>seen</noscript> after</body></html>")[0]
     assert "after" in parse_html(b"<html><body><noscript>open<p>after</body></html>")[0]
