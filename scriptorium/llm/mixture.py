@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.ordering import number_rows
-from .tables import numbered, saved
+from .tables import located, saved, small, spare_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 NEWTON_STEPS = 60
@@ -53,12 +53,14 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: in
                          (F.col("copies") * F.col("size")).cast("long").alias("taken"), "row")
 
 
-def mix(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as ``mix_copies`` says."""
-    rows_of = numbered(docs)
-    copies = mix_copies(rows_of, row_col="_row", **options).filter("copies > 0").select(F.col("row").alias("_row"), F.col("copies").alias("_copies"))
-    return (rows_of.join(copies, "_row")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns))
+def mix(docs: DataFrame, stored: bool = False, **options) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as ``mix_copies`` says.
+    ``stored`` is as in ``tables.located``."""
+    rows_of, row = located(docs, stored)
+    chosen = mix_copies(rows_of, row_col=row, **options).filter("copies > 0")
+    copies = spare_name(docs, "_copies")
+    taken = saved(chosen.select(F.col("row").alias(row), F.sequence(F.lit(1), "copies").alias(copies)), "copies")
+    return rows_of.join(small(taken), row).select(*docs.columns, F.explode(copies).alias(copies)).drop(copies)
 
 
 def _with_targets(sources: DataFrame, weights: tuple[float, ...], most: int) -> DataFrame:

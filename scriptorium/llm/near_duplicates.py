@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..shipping import ship_by_value
 from . import texts
-from .tables import components, group_starts, numbered, roots, saved, whole_groups
+from .tables import components, group_starts, located, roots, saved, small, whole_groups
 
 BANDS, ROWS = 24, 4
 BITS = 4
@@ -51,8 +51,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ship_by_value()
     row = F.col(row_col) if row_col else F.monotonically_increasing_id()
     texts_of = docs.select(row.alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sketches = saved(texts_of.mapInArrow(_sketch(words), "row long, id long, n long, digest binary, bits binary, bands array<long>"),
-                     "sketches")
+    sketches = saved(texts_of.mapInArrow(
+        _sketch(words), f"row {texts_of.schema['row'].dataType.simpleString()}, id long, n long, digest binary, bits binary, bands array<long>"), "sketches")
     linked = sketches.filter("n > 0 and id is not null")
     first = linked.groupBy("digest").agg(F.min("id").alias("id"))
     nodes = (first.join(linked.drop("row"), ["digest", "id"]).dropDuplicates(["digest"])
@@ -71,13 +71,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"), "row")
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Keep one row of each group of near copies, and all rows with a null id."""
-    rows_of = numbered(docs)
-    groups = near_duplicates(rows_of, row_col="_row", **options).filter("kept")
-    rows = (groups.filter("component_id is not null").groupBy("component_id").agg(F.min("row").alias("_row")).select("_row")
-            .union(groups.filter("component_id is null").select("row")))
-    return rows_of.join(rows, "_row").select(*docs.columns)
+def drop_near_duplicates(docs: DataFrame, stored: bool = False, **options) -> DataFrame:
+    """Keep one row of each group of near copies, and all rows with a null id.
+    ``stored`` is as in ``tables.located``."""
+    rows_of, row = located(docs, stored)
+    groups = saved(near_duplicates(rows_of, row_col=row, **options).select("component_id", "kept", "row"), "groups")
+    first = groups.filter("kept and component_id is not null").groupBy("component_id").agg(F.min("row").alias("first"))
+    dropped = groups.join(first, "component_id").filter("row <> first").select(F.col("row").alias(row))
+    return rows_of.join(small(saved(dropped, "dropped")), row, "left_anti").select(*docs.columns)
 
 
 def _sketch(words: int):
@@ -169,7 +170,8 @@ def _compare_sets(texts_of: DataFrame, members: DataFrame, words: int, similarit
     keys = ["group", "i", "j"]
     # A short text counts as a full share of its block, which limits their number.
     share = F.greatest("n", F.lit(SHINGLES // DOCUMENTS)).alias("share")
-    dealt = _in_blocks(members.select("node", "group", "id", "digest", share), "group", "share", SHINGLES)
+    # Saved, so that its size decides how the texts come to it.
+    dealt = small(saved(_in_blocks(members.select("node", "group", "id", "digest", share), "group", "share", SHINGLES), "members"))
     rows = texts_of.drop("row").join(dealt, "id").select(*keys, "node", "digest", "text")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

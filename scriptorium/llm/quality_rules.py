@@ -14,7 +14,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import saved
+from .tables import labelled_sample, saved, spare_name
 
 SPACES = r"[\x20\x09-\x0D]+"
 #: What rules may test, as shares, so that they don't depend on a text's length.
@@ -46,16 +46,16 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
         *[F.regexp_count("text", F.lit(pattern)).cast("long").alias(name) for name, pattern in (
             ("n_symbols", r"[#*$%&|<>]"), ("n_marks", r"[^\p{L}\p{N}\s]"), ("n_capitals", r"\p{Lu}"))])
-    # Each run of three words as a hash whose low bits hold its place instead,
-    # so that sorting brings equal runs together.
-    step = step.withColumn("bits", F.coalesce(F.length(F.bin(F.size("words"))), F.lit(1))).withColumn("runs", F.expr("""
-        CASE WHEN size(words) < 3 THEN array() ELSE sort_array(transform(sequence(0, size(words) - 3), i -> coalesce(
-            shiftleft(shiftrightunsigned(xxhash64(words[i], words[i + 1], words[i + 2]), bits), bits) | i, 0L))) END"""))
-    step = step.withColumn("places", F.expr("""
-        sort_array(transform(filter(runs, (x, i) ->
-            (i > 0 AND shiftright(x ^ runs[greatest(i - 1, 0)], bits) = 0)
-            OR (i < size(runs) - 1 AND shiftright(x ^ runs[least(i + 1, size(runs) - 1)], bits) = 0)),
-            x -> coalesce(x & (shiftleft(1L, bits) - 1), 0L)))"""))
+    # Sorting by hash brings equal runs of three words together.
+    step = step.withColumn("runs", F.expr("""
+        CASE WHEN size(words) < 3 THEN array() ELSE array_sort(transform(sequence(0, size(words) - 3), i -> struct(
+            xxhash64(words[i], words[i + 1], words[i + 2]) AS hash, i AS place))) END"""))
+    same = """(x.hash = runs[{0}].hash AND words[x.place] = words[runs[{0}].place]
+               AND words[x.place + 1] = words[runs[{0}].place + 1] AND words[x.place + 2] = words[runs[{0}].place + 2])"""
+    step = step.withColumn("places", F.expr(f"""
+        sort_array(transform(filter(runs, (x, i) -> (i > 0 AND {same.format('greatest(i - 1, 0)')})
+                                                    OR (i < size(runs) - 1 AND {same.format('least(i + 1, size(runs) - 1)')})),
+            x -> bigint(coalesce(x.place, 0))))"""))
     return step.select(
         F.col("id").alias(id_col), *[F.col("carried").alias(c) for c in [carry] if c], F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
@@ -91,24 +91,28 @@ def verdict(rules: list[list[Condition]]) -> Column:
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     label_col: str = "quality", carry: str | None = None) -> DataFrame:
+                     label_col: str = "quality", carry: str | None = None, sample: int = 20_000) -> DataFrame:
     """Judge every document by the base rules and a list learned from labels.
 
-    ``labels`` has ``id_col`` and ``label_col``, 0 for documents to reject.
+    ``labels`` has ``id_col`` and ``label_col``, 0 for documents to reject; rules are learned
+    from at most ``sample`` of them, and then are an expression over each row's statistics.
     Returns the statistics (see ``text_statistics``), ``base_failed`` and ``kept``,
     one row per input row.  Empty and null texts fail the base rules.  Without usable labels no
     rule is learned, and only the base rules reject.
     """
-    stats = saved(text_statistics(docs, id_col, text_col, carry).withColumn("base_failed", base_failed()), "statistics")
-    wanted = labels.select(F.col(id_col), (F.col(label_col) == 0).alias("bad")).dropna().dropDuplicates([id_col])
-    rules = learn_rules(stats.filter("not base_failed").join(wanted, id_col))
+    wanted = labelled_sample(docs, labels, id_col, label_col, sample).select(F.col("id").alias("wanted"), (F.col("label") == 0).alias("bad"))
+    chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(wanted), F.col("id") == F.col("wanted"))
+    known = text_statistics(chosen.select("id", "text", "bad"), "id", "text", "bad")
+    rules = learn_rules(saved(known.filter(~base_failed()), "labelled-statistics"))
+    stats = text_statistics(docs, id_col, text_col, carry).withColumn("base_failed", base_failed())
     return stats.withColumn("kept", ~F.col("base_failed") & verdict(rules))
 
 
 def drop_poor_documents(docs: DataFrame, labels: DataFrame, **columns) -> DataFrame:
     """The rows of ``docs`` that ``quality_verdicts`` keeps."""
-    whole = docs.select("*", F.struct("*").alias("_whole"))
-    return quality_verdicts(whole, labels, carry="_whole", **columns).filter("kept").select("_whole.*")
+    carry = spare_name(docs, "_whole")
+    whole = docs.select("*", F.struct("*").alias(carry))
+    return quality_verdicts(whole, labels, carry=carry, **columns).filter("kept").select(f"{carry}.*")
 
 
 def learn_rules(labelled: DataFrame, max_rules: int = 12, max_conditions: int = 4, thresholds: int = 40,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..shipping import ship_by_value
 from . import texts
+from .tables import saved, small, spare_name
 
 #: Words that decide on a cut behind them, a power of two.
 WINDOW = 2
@@ -28,8 +29,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """Keep each repeated passage only in the document with the smallest id.
 
     Returns the rows of ``docs``, with ``text_col`` without what was removed, and
-    ``removed`` behind the other columns, an array of ``start, end`` character positions
-    in the old text.  A passage goes when successive chunks that add up to
+    ``removed`` (``_removed`` if there is such a column) behind the other columns, an array
+    of ``start, end`` character positions in the old text.  A passage goes when successive chunks that add up to
     ``min_words`` words also follow each other in one document with a smaller
     id.  A chunk has four words on average, and the ends of a passage mostly
     lie inside chunks that differ, so the default catches passages of 50 words
@@ -38,16 +39,21 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     of rows whose id is null.
     """
     ship_by_value()
+    removed = spare_name(docs, "removed")
     others = F.struct(*[F.col(c) for c in docs.columns if c != text_col]).alias("others")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), others)
     runs = rows.select("id", "text").filter("id is not null").mapInArrow(_digests(min_words), "id long, digest long")
     shared = (runs.groupBy("digest").agg(F.min("id").alias("owner"), F.max("id").alias("last"))
               .filter("owner < last").select("digest", "owner"))
-    repeats = (runs.join(shared, "digest").filter("id > owner")
-               .groupBy("id").agg(F.collect_set("digest").alias("repeats")))
+    repeats = saved(runs.join(small(saved(shared, "shared-runs")), "digest").filter("id > owner")
+                    .groupBy("id").agg(F.collect_set("digest").alias("repeats")), "repeats")
+    affected = small(repeats.select("id"))
     kind = f"others {rows.schema['others'].dataType.simpleString()}, text string, removed array<struct<start: long, end: long>>"
-    out = rows.join(repeats, "id", "left").drop("id").mapInArrow(_without(min_words), kind)
-    return out.select(*[F.col("text").alias(c) if c == text_col else F.col(f"others.`{c}`") for c in docs.columns], "removed")
+    # Only texts that lose something have to meet their repeats.
+    cut = rows.join(affected, "id", "left_semi").join(repeats, "id").drop("id").mapInArrow(_without(min_words), kind)
+    whole = rows.join(affected, "id", "left_anti").select("others", "text", F.array().cast("array<struct<start: long, end: long>>").alias("removed"))
+    return cut.union(whole).select(
+        *[F.col("text").alias(c) if c == text_col else F.col(f"others.`{c}`") for c in docs.columns], F.col("removed").alias(removed))
 
 
 def _digests(min_words: int):

@@ -21,10 +21,39 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """Save a table with a unique number for each row in ``_row``.  Numbers
-    made anew in a second scan can differ, as files may be split otherwise."""
-    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+def located(docs: DataFrame, stored: bool = False) -> tuple[DataFrame, str]:
+    """Add a column that names each row for good, and say what it is called.
+
+    It holds the row's file and its place there, which a second scan finds again
+    however files are split.  ``stored`` says that ``docs`` is a Parquet table as
+    read, of which no copy is needed; anything else is saved first.
+    """
+    name = spare_name(docs, "_row")
+    docs = docs if stored else saved(docs, "documents")
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    return docs.select("*", place.alias(name)), name
+
+
+def spare_name(docs: DataFrame, name: str) -> str:
+    """This name, or a longer one if ``docs`` has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def small(table: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """Have a saved table of a few numbers per row sent to every task, if it has at
+    most this many rows; otherwise leave the way to join it to Spark."""
+    return F.broadcast(table) if table.count() <= rows else table
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, label_col: str, sample: int) -> DataFrame:
+    """``id, label`` of at most ``sample`` labelled documents, chosen by a hash of
+    their ids.  Null labels don't count, and of several the greatest does."""
+    known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
+             .groupBy("id").agg(F.max("label").alias("label")))
+    return docs.select(F.col(id_col).alias("id")).join(known, "id").distinct().orderBy(F.xxhash64("id"), "id").limit(sample)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str],

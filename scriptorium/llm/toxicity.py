@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..shipping import ship_by_value
 from . import texts
 from .chains import follow, scaled
-from .tables import saved
+from .tables import labelled_sample, saved
 
 FEATURES = 1 << 18
 #: Bytes at the beginning and the end of a word that are features.
@@ -84,9 +84,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     only kind there is, 0 without any labels.
     """
     ship_by_value()
-    known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
-             .groupBy("id").agg(F.max("label").alias("label")))
-    few = docs.select(F.col(id_col).alias("id")).join(known, "id").orderBy(F.xxhash64("id"), "id").limit(sample).distinct()
+    few = labelled_sample(docs, labels, id_col, label_col, sample)
     texts_of = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     chosen = saved(texts_of.join(F.broadcast(few), "id").select("text", "label").repartition(TASKS), "toxicity-sample")
     kinds = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}

@@ -147,6 +147,17 @@ def test_text_statistics_equal_plain_python(spark):
         assert row[1:6] == (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered))
 
 
+def test_stages_leave_columns_of_any_name_alone(spark):
+    names = ["_row", "_copies", "_copy", "_whole", "removed", "text_", "row", "id", "others"]
+    docs = _docs(spark, [_prose(k, 60) for k in range(6)]).select("doc_id", "text", "source", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    want = sorted(docs.collect())
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert sorted(quality_rules.drop_poor_documents(docs, labels).collect()) == want
+    assert sorted(near_duplicates.drop_near_duplicates(docs).collect()) == want
+    assert sorted(repeated_passages.remove_repeated_passages(docs).drop("_removed").collect()) == want
+    assert set(mixture.mix(docs).collect()) <= set(want)
+
+
 def test_learned_rules_find_junk_and_need_labels(spark):
     texts = [_prose(k, 80) if k % 3 else " ".join(w + "***" for w in _prose(k, 80).split()) for k in range(150)]
     docs = _docs(spark, texts)
@@ -182,10 +193,9 @@ def test_mixture_meets_its_targets(spark):
 def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = [*ODD, "<|endoftext|> é 漢字", *[_prose(k, 10 * k) for k in range(1, 30)]]
+    texts = [*ODD, "a <|endoftext|> b é 漢字", " " * 20_000 + "x", *[_prose(k, 10 * k) for k in range(1, 30)]]
     got = packing.pack(_docs(spark, texts, [*range(len(texts) - 1), None]), file, max_tokens=256).collect()
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     for k, text in enumerate(texts[:-1]):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         mine = sorted((r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in got if r["doc_id"] == k)
