@@ -23,19 +23,21 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, stored=True)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has too; documents that were
     nothing else go."""
-    cut = repeated_passages.remove_repeated_passages(docs).filter("size(removed) = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).drop("removed")
+    cut = repeated_passages.remove_repeated_passages(docs)
+    removed = cut.columns[-1]
+    left = cut.filter((F.size(removed) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).drop(removed)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents until the sources have their target weights."""
-    return mixture.mix(docs)
+    return mixture.mix(docs, stored=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
