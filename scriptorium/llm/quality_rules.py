@@ -48,7 +48,7 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             ("n_symbols", r"[#*$%&|<>]"), ("n_marks", r"[^\p{L}\p{N}\s]"), ("n_capitals", r"\p{Lu}"))])
     # Sorting by hash brings equal runs of three words together.
     step = step.withColumn("runs", F.expr("""
-        CASE WHEN size(words) < 3 THEN array() ELSE array_sort(transform(sequence(0, size(words) - 3), i -> struct(
+        CASE WHEN size(words) < 3 THEN array() ELSE sort_array(transform(sequence(0, size(words) - 3), i -> struct(
             xxhash64(words[i], words[i + 1], words[i + 2]) AS hash, i AS place))) END"""))
     same = """(x.hash = runs[{0}].hash AND words[x.place] = words[runs[{0}].place]
                AND words[x.place + 1] = words[runs[{0}].place + 1] AND words[x.place + 2] = words[runs[{0}].place + 2])"""
@@ -56,13 +56,15 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         sort_array(transform(filter(runs, (x, i) -> (i > 0 AND {same.format('greatest(i - 1, 0)')})
                                                     OR (i < size(runs) - 1 AND {same.format('least(i + 1, size(runs) - 1)')})),
             x -> bigint(coalesce(x.place, 0))))"""))
-    return step.select(
-        F.col("id").alias(id_col), *[F.col("carried").alias(c) for c in [carry] if c], F.size("words").cast("long").alias("n_words"),
+    counts = F.struct(
+        F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.expr("""aggregate(places, struct(-3L AS last, 0L AS n),
                             (a, x) -> struct(x AS last, a.n + least(3L, x - a.last) AS n), a -> a.n)""").alias("n_repeat_words"),
         "n_marks", "n_capitals", F.size(F.array_distinct("words")).cast("long").alias("n_distinct_words"))
+    # Behind a generator, so that filters on the counts don't compute them anew.
+    return step.select(F.col("id").alias(id_col), *[F.col("carried").alias(c) for c in [carry] if c], F.inline(F.array(counts)))
 
 
 def base_failed() -> Column:
