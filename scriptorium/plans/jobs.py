@@ -23,7 +23,7 @@ from scriptorium.operators.parsers import parse_first_pdf_stream
 from scriptorium.plans import ingest, report
 from scriptorium.schemas import DEFAULT_KEY, DEFAULT_TOPIC, MESSAGE_ID
 from scriptorium.session import fresh_dir
-from scriptorium.sinks import archive, tables, text_dump, topic as topic_sink
+from scriptorium.sinks import archive, change_log, search_index, tables, text_dump, topic as topic_sink
 from scriptorium.sources.commits import read_commits, read_groups
 from scriptorium.sources.files import read_file_table, regular_files as direct_children, scan_directory as scan
 from scriptorium.sources.topic import MESSAGE_COLUMNS, read_topic as read_messages
@@ -416,6 +416,20 @@ def search_archive(spark: SparkSession, tables_dir: str, keywords=DEFAULT_KEYWOR
     return archive.search_archive(archive.build_archive(_messages(spark, tables_dir)), list(keywords))
 
 
+def build_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index the words of every file's current record and read the index back."""
+    out = fresh_dir(spark, "search-index")
+    search_index.merge_into_index(spark, out, _messages(spark, tables_dir))
+    return search_index.read_index(spark, out)
+
+
+def document_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's versions, with when they were in force and what changed."""
+    out = fresh_dir(spark, "history")
+    change_log.add_to_history(out, _messages(spark, tables_dir))
+    return change_log.read_versions(spark, out)
+
+
 # --- streams ----------------------------------------------------------------
 
 def stream_topic(spark: SparkSession, tables_dir: str, starting: str = "earliest") -> DataFrame:
