@@ -10,7 +10,7 @@ read back.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,8 @@ from scriptorium.sinks import archive, change_log, search_index, tables, text_du
 from scriptorium.sources.commits import read_commits, read_groups
 from scriptorium.sources.files import read_file_table, regular_files as direct_children, scan_directory as scan
 from scriptorium.sources.topic import MESSAGE_COLUMNS, read_topic as read_messages
-from scriptorium.streaming import topic as topic_streams
+from scriptorium.streaming import alerts, topic as topic_streams
+from scriptorium.streaming.alerts import SavedSearch
 
 # The folder the document scanner drops new files into: the default
 # directory for the ingest and scan jobs.
@@ -36,6 +37,9 @@ INBOX = "file:/srv/scanner/inbox"
 STATS_GROUP = "doc-stats"
 # Words looked up by the default keyword search.
 DEFAULT_KEYWORDS = ("Zada", "zei,")
+# What the alerts job looks for unless told otherwise.
+SAVED_SEARCHES = (SavedSearch("word", ["we"]), SavedSearch("scans", conditions={"resourceName": "scan.pdf"}),
+                  SavedSearch("old-pdf", ["we"], {"dc:format": "application/pdf; version=1.4"}))
 VIEW_NAME = "DocInformationDataFrame"
 
 
@@ -430,6 +434,19 @@ def document_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_log.read_versions(spark, out)
 
 
+def retire_deleted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived documents whose file is gone: publishes a deletion for each and
+    removes them from the archive, then returns them."""
+    out = fresh_dir(spark, "retired")
+    messages = _messages(spark, tables_dir)
+    archive.merge_into_archive(spark, f"{out}/archive", messages)
+    archive.deleted_files(messages, _files(spark, tables_dir)).write.parquet(f"{out}/paths")
+    retired = spark.read.parquet(f"{out}/paths")
+    topic_sink.publish(retired.select(F.col("path").alias("key"), F.lit(None).alias("value"), "updated_at"), f"{out}/topic", after="updated_at")
+    archive.retire_from_archive(f"{out}/archive", retired)
+    return retired
+
+
 # --- streams ----------------------------------------------------------------
 
 def stream_topic(spark: SparkSession, tables_dir: str, starting: str = "earliest") -> DataFrame:
@@ -470,6 +487,13 @@ def stream_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_streams.read_batch_statistics(spark, out)
 
 
+def stream_search_alerts(spark: SparkSession, tables_dir: str, searches: Sequence[SavedSearch] = SAVED_SEARCHES) -> DataFrame:
+    """Alerts of a checkpointed stream over the topic, one per saved search and matching message."""
+    out = fresh_dir(spark, "alerts")
+    alerts.stream_search_alerts(spark, _topic(tables_dir), out, f"{out}/checkpoint", searches)
+    return alerts.read_alerts(spark, out)
+
+
 def stale_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose newest published version is older than the file now."""
     return archive.stale_records(archive.build_archive(_messages(spark, tables_dir)), _files(spark, tables_dir))
