@@ -21,7 +21,9 @@ from .tables import saved
 from .tokens import Encoder, Vocabulary, read_vocabulary
 
 #: Windows that a task remembers before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
+#: Bytes of text aligned at a time.
+CHUNK_BYTES = 1_000_000
 #: Linked id pairs up to this number are sent to every task (about 100 MB), else joined.
 BROADCAST_PAIRS = 2_000_000
 
@@ -71,7 +73,7 @@ def _aligned(shared) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = Aligner(Vocabulary(**shared.value[0]), shared.value[1])
         for batch in batches:
-            for low, high in texts.chunks(batch["text"]):
+            for low, high in texts.chunks(batch["text"], CHUNK_BYTES):
                 out = align(batch["text"].slice(low, high - low).to_pylist())
                 yield pa.RecordBatch.from_arrays([batch["id"].slice(low, high - low), *out.values()], ["id", *out])
     return run
