@@ -78,7 +78,7 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return url_rules.judge_urls(_table(spark, tables_dir, "pages"), rules)
+    return url_rules.judge_urls(_table(spark, tables_dir, "pages"), rules, stored=True)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

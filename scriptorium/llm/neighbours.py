@@ -17,10 +17,12 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ..shipping import ship_by_value
-from .tables import group_starts, whole_groups
+from .tables import group_starts, saved, whole_groups
 
 #: Vectors and queries that one task holds at a time.
 BLOCK = 8_192
+#: More probes than any table has buckets.
+ALL = 2**31 - 1
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 4, probes: int = 32,
@@ -34,7 +36,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 4
     aren't compared.  Buckets go by direction, so recall is that for vectors of
     about equal norm.  The defaults look into a quarter of the buckets, which
     finds over nine tenths of the neighbours even where the nearest are hardly
-    nearer than others; for data with closer neighbours, fewer probes do.
+    nearer than others; for data with closer neighbours, fewer probes do.  A query
+    that finds fewer than k vectors there looks into all buckets, so it gets
+    every candidate of a table that has no more.
 
     Of equal vectors only the k + 1 with the smallest ids can be among any
     query's nearest, so the others are left out beforehand.
@@ -42,9 +46,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 4
     ship_by_value()
     same = W.partitionBy("vector").orderBy("id")
     index = (_usable(vectors, id_col, vector_col).withColumn("n", F.row_number().over(same)).filter(F.col("n") <= k + 1))
+    asked = _usable(queries, id_col, vector_col)
+    found = saved(_search(index, asked, k, tables, probes), "neighbours")
+    done = found.filter(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = saved(asked.join(done, "id", "left_anti"), "queries")
+    if short.isEmpty():
+        return found
+    rest = _search(index, short, k, 1, ALL)
+    return found.join(done.withColumnRenamed("id", "query_id"), "query_id", "left_semi").select(found.columns).union(rest)
+
+
+def _search(index: DataFrame, asked: DataFrame, k: int, tables: int, probes: int) -> DataFrame:
+    """The k best of the vectors that share a bucket with each query."""
     sides = "id long, vector array<double>, dim int, code int"
     index = index.select("id", "vector").mapInArrow(_buckets(tables, 1), sides)
-    asked = _usable(queries, id_col, vector_col).mapInArrow(_buckets(tables, probes), sides)
+    asked = asked.select("id", "vector").mapInArrow(_buckets(tables, probes), sides)
     key = ["dim", "code"]
     sizes = index.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("is")).join(
         asked.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("js")), key)
@@ -58,9 +74,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 4
     met = index.select(*keys, "asks", "id", "vector").union(asked.select(*keys, "asks", "id", "vector"))
     found = (met.repartition(*keys).sortWithinPartitions(*keys)
              .mapInArrow(_score(keys, k), "query_id long, vec_ids array<long>, scores array<double>"))
-    best = found.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(
+    return found.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(
         _best(k), "query_id long, rank int, vec_id long, score double")
-    return best
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .tables import located
+
 PREFIX_HEX = 8
 
 
@@ -26,7 +28,7 @@ def path_of(url: Column) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url",
-               default: str = "allow") -> DataFrame:
+               default: str = "allow", stored: bool = False) -> DataFrame:
     """Judge every URL by the longest rule that fits it.
 
     ``rules`` has ``host, path, verdict``.  A rule fits its host and all
@@ -34,23 +36,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     rules the longest host and path wins, then the longer host, then ``block``
     before ``allow``.  Returns ``id_col, host, path, rule, verdict``, one row
     per input row; without a fitting rule ``rule`` is null and the verdict is
-    ``default``.  Null URLs, and those without a host, fit no rule.
+    ``default``.  Null URLs, and those without a host, fit no rule.  ``stored`` says
+    that ``pages`` is a Parquet table as read, of which no copy is needed.
     """
     rules = rules.select(
-        F.concat("host", "path").alias("rule"), F.length("host").alias("host_length"), F.length("path").alias("path_length"),
+        F.concat("host", "path").alias("rule"), F.length("host").alias("host_length"), F.length("path").alias("path_length"), "host",
         F.col("verdict").alias("says"), F.sha2(F.concat_ws("\n", "host", "path"), 256).alias("digest")).dropna().distinct()
-    # Rules that end within a path segment need prefixes of just their lengths,
-    # which are fewer than the longest path has characters.
-    inside = rules.filter("path_length > 0 and not endswith(rule, '/')").select("path_length").distinct()
-    lengths = F.array([F.lit(r["path_length"]) for r in inside.collect()]).cast("array<int>")
-    rows = (pages.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
-            .withColumn("row", F.monotonically_increasing_id()))
-    hosts = F.expr("""filter(transform(split(host, '[.]'), (part, i) -> array_join(slice(split(host, '[.]'), i + 1, 1000000), '.')),
-                             suffix -> suffix <> '')""")
-    paths = F.expr("""array_distinct(concat(array(''),
-        transform(filter(sequence(1, greatest(length(path), 1)), i -> substring(path, i, 1) = '/'), i -> substring(path, 1, i)),
-        transform(filter(lengths, n -> n <= length(path)), n -> substring(path, 1, n))))""")
-    pairs = (rows.withColumn("lengths", lengths).withColumn("suffix", F.explode(hosts)).withColumn("start", F.explode(paths))
+    # Only prefixes as long as some rule's path, and suffixes of as many labels as some
+    # rule's host, can match.  Both are fewer than the longest rule has characters.
+    sizes = rules.agg(F.collect_set("path_length"), F.collect_set(F.size(F.split("host", "[.]")))).first()
+    lengths, labels = (F.array([F.lit(n) for n in sorted(s)]).cast("array<int>") for s in sizes)
+    pages, row = located(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url")), stored)
+    rows = pages.select("id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), F.col(row).alias("row"))
+    parts = F.size(F.split("host", "[.]"))
+    hosts = F.filter(F.transform(F.filter(labels, lambda n: n <= parts), lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n)), lambda h: h != "")
+    paths = F.transform(F.filter(lengths, lambda n: n <= F.length("path")), lambda n: F.substring("path", 1, n))
+    pairs = (rows.withColumn("suffix", F.explode(hosts)).withColumn("start", F.explode(paths))
              .select("row", F.sha2(F.concat_ws("\n", "suffix", "start"), 256).alias("digest")))
     prefix = F.substring("digest", 1, PREFIX_HEX)
     rank = F.struct(F.length("rule").alias("length"), "host_length", (F.col("says") == "block").alias("blocks"), "rule", "says")
