@@ -3,11 +3,13 @@
     python -m scriptorium ingest  --input file:/srv/inbox --out /shared/run [--live]
     python -m scriptorium report  --topic /shared/run/topic --out /shared/run/stats [--live]
     python -m scriptorium run     --input file:/srv/inbox --out /shared/run [--live]
+    python -m scriptorium archive --input file:/srv/inbox --out /shared/run [--live]
 
 ``ingest`` extracts every eligible file directly in ``--input`` and writes the
 text dump (``OUT/dump``) and the topic (``OUT/topic``, or Kafka with
 ``--bootstrap-servers``).  ``report`` reads the topic as a stream and prints
-the report for each micro-batch.  ``run`` does both.  ``--live`` keeps them
+the report for each micro-batch.  ``run`` does both.  ``archive`` also takes subfolders, and
+keeps the newest record of every file in ``OUT/archive``; run again, it goes on where it stopped.  ``--live`` keeps them
 running with a one-second trigger until stopped; otherwise they process what is
 there and exit.  Live ingest watches the folder and writes under ``OUT/live``.
 """
@@ -18,7 +20,8 @@ import argparse
 
 from scriptorium.plans.ingest import ingest_files, stream_ingest
 from scriptorium.session import build_session
-from scriptorium.sources.files import qualified_path, read_directory
+from scriptorium.sources.files import make_folder, read_directory
+from scriptorium.streaming.archive import folder_to_archive
 from scriptorium.streaming.topic import stream_document_statistics
 
 LIVE = {"processingTime": "1 second"}
@@ -40,15 +43,14 @@ def _report(spark, args, topic: str, out: str) -> None:
 
 def _watch(spark, args, out: str) -> None:
     # The report can start before the first file arrives.
-    topic = qualified_path(spark, f"{out}/topic")
-    topic.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(topic)
+    make_folder(spark, f"{out}/topic")
     stream_ingest(spark, None, args.input, out, f"{out}/ingest-checkpoint", trigger=LIVE,
                   bootstrap_servers=args.bootstrap_servers, wait=False)
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="scriptorium")
-    parser.add_argument("command", choices=["ingest", "report", "run"])
+    parser.add_argument("command", choices=["ingest", "report", "run", "archive"])
     parser.add_argument("--input", help="folder URI to ingest")
     parser.add_argument("--topic", help="topic folder to report on (report)")
     parser.add_argument("--out", required=True, help="output folder on shared storage")
@@ -62,13 +64,16 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions,
                           **{"spark.checkpoint.dir": f"{args.out}/spark-checkpoints"})
     spark.sparkContext.setLogLevel("ERROR")
-    watching = args.live and args.command != "report"
+    if args.command == "archive":
+        folder_to_archive(spark, args.input, args.out, trigger=LIVE if args.live else None,
+                          bootstrap_servers=args.bootstrap_servers, wait=not args.live)
+    watching = args.live and args.command in ("ingest", "run")
     out = f"{args.out}/live" if watching else args.out
     if watching:
         _watch(spark, args, out)
-    elif args.command != "report":
+    elif args.command in ("ingest", "run"):
         _ingest(spark, args)
-    if args.command != "ingest":
+    if args.command in ("report", "run"):
         _report(spark, args, args.topic or f"{out}/topic", out)
     if args.live:
         spark.streams.awaitAnyTermination()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from scriptorium.functions.dates import doc_year as year_of
 from scriptorium.functions.metadata import metadata_value as first_value
 from scriptorium.functions.metadata import render_record as render
-from scriptorium.operators import extract, files as file_ops, messages as msg, offsets, stats, words
+from scriptorium.operators import authors, extract, files as file_ops, messages as msg, offsets, stats, words
 from scriptorium.operators.parsers import parse_first_pdf_stream
 from scriptorium.plans import ingest, report
 from scriptorium.schemas import DEFAULT_KEY, DEFAULT_TOPIC, MESSAGE_ID
@@ -355,6 +355,11 @@ def console_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines
 
 
+def merge_author_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of an author's name with the author it stands for."""
+    return authors.merge_author_spellings(_messages(spark, tables_dir))
+
+
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated vocabulary size."""
     return words.approx_distinct_words(_messages(spark, tables_dir))

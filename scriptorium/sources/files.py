@@ -34,6 +34,12 @@ def qualified_path(spark: SparkSession, directory: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath)
 
 
+def make_folder(spark: SparkSession, directory: str) -> None:
+    """Creates the folder if there is none, so that a stream can watch it."""
+    folder = qualified_path(spark, directory)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def _qualified_uri(spark: SparkSession, directory: str) -> str:
     """The folder as Spark writes file URIs: scheme included, percent-encoded."""
     uri = qualified_path(spark, directory).toUri().toString().rstrip("/")
@@ -117,10 +123,10 @@ def stream_directory(spark: SparkSession, directory: str, max_files_per_trigger:
 
     As in ``read_directory``, files too large for the source arrive
     with null content: a second stream over the folder lists them without
-    reading their bytes."""
+    reading their bytes.  Files that arrive with an old modification time count too."""
     def load() -> DataFrame:
         reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-                  .option("recursiveFileLookup", "true"))
+                  .option("recursiveFileLookup", "true").option("maxFileAge", "1000000d"))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.load(directory).select(
