@@ -115,6 +115,25 @@ def quarantined(messages: DataFrame) -> DataFrame:
             .dropDuplicates(MESSAGE_ID))
 
 
+def with_repair(invalid: DataFrame) -> DataFrame:
+    """Adds ``text`` and ``metadata`` to quarantined messages whose only fault is
+    that metadata values are plain strings; each becomes an array of one.  Both are
+    null for messages with any other fault."""
+    value = F.when(F.col("reason") == "bad_metadata", F.col("value"))
+    parsed = invalid.select("*", F.inline_outer(F.array(F.struct(_parsed(value).alias("_v")))))
+    meta = F.try_variant_get(F.col("_v.metadata"), "$", "map<string,variant>")
+
+    def plain(x: Column) -> Column:
+        return F.schema_of_variant(x) == "STRING"
+
+    sound = F.forall(F.map_values(meta), lambda x: plain(x) | (
+        F.schema_of_variant(x).startswith("ARRAY<") & F.forall(F.try_variant_get(x, "$", "array<variant>"), plain)))
+    lists = F.transform_values(meta, lambda _, x: F.when(plain(x), F.array(F.try_variant_get(x, "$", "string")))
+                               .otherwise(F.try_variant_get(x, "$", "array<string>")))
+    return (parsed.withColumn("text", F.when(sound, F.try_variant_get(F.col("_v.text"), "$", "string")))
+            .withColumn("metadata", F.when(sound, lists).cast(METADATA_TYPE)).drop("_v"))
+
+
 def distinct_messages(df: DataFrame) -> DataFrame:
     """Removes repeated deliveries (rows sharing topic, partition, offset).
 

@@ -23,7 +23,7 @@ from scriptorium.operators.parsers import parse_first_pdf_stream
 from scriptorium.plans import ingest, report
 from scriptorium.schemas import DEFAULT_KEY, DEFAULT_TOPIC, MESSAGE_ID
 from scriptorium.session import fresh_dir
-from scriptorium.sinks import archive, change_log, search_index, tables, text_dump, topic as topic_sink
+from scriptorium.sinks import archive, change_log, recovery, search_index, tables, text_dump, topic as topic_sink
 from scriptorium.sources.commits import read_commits, read_groups
 from scriptorium.sources.files import read_file_table, regular_files as direct_children, scan_directory as scan
 from scriptorium.sources.topic import MESSAGE_COLUMNS, read_topic as read_messages
@@ -452,6 +452,14 @@ def retire_deleted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retired
 
 
+def recover_quarantined_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair invalid messages or extract their files again, publish them, and
+    return what became of each."""
+    out = fresh_dir(spark, "recovered")
+    recovery.recover_quarantined(_messages(spark, tables_dir), _files(spark, tables_dir), out)
+    return recovery.read_recovered(spark, out).select("partition", "offset", "key", "outcome", "text", "metadata")
+
+
 # --- streams ----------------------------------------------------------------
 
 def stream_topic(spark: SparkSession, tables_dir: str, starting: str = "earliest") -> DataFrame:
