@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from scriptorium.functions.dates import doc_year as year_of
 from scriptorium.functions.metadata import metadata_value as first_value
 from scriptorium.functions.metadata import render_record as render
-from scriptorium.operators import authors, extract, files as file_ops, messages as msg, offsets, stats, words
+from scriptorium.operators import authors, extract, files as file_ops, messages as msg, offsets, stats, subjects, words
 from scriptorium.operators.parsers import parse_first_pdf_stream
 from scriptorium.plans import ingest, report
 from scriptorium.schemas import DEFAULT_KEY, DEFAULT_TOPIC, MESSAGE_ID
@@ -425,6 +425,11 @@ def search_archive(spark: SparkSession, tables_dir: str, keywords=DEFAULT_KEYWOR
     return archive.search_archive(archive.build_archive(_messages(spark, tables_dir)), list(keywords))
 
 
+def document_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archived documents grouped by subject, with the words that tell each group."""
+    return subjects.document_subjects(archive.build_archive(_messages(spark, tables_dir)))
+
+
 def build_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index the words of every file's current record and read the index back."""
     out = fresh_dir(spark, "search-index")
