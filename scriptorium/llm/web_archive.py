@@ -56,8 +56,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every record that the index lists, read from the archive.
 
     Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to``.
-    A response whose payload doesn't match its digest stops the job.  Files
-    are read where they lie; only places in them are matched with the index.
+    A response whose payload doesn't match its digest stops the job, and so does a
+    record that the index lacks or lists in vain.  Files are read where they lie;
+    only places in them are matched with the index.
     """
     ship_by_value()
 
@@ -71,7 +72,10 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
     place = ["file", "offset", "length"]
     records = _files(spark, f"{folder}/warc").select("content", "file").mapInArrow(run, f"{FIELDS}, file string, offset long, length long")
-    return records.join(read_index(spark, folder).select(*place), place).drop(*place)
+    both = records.join(read_index(spark, folder).select(*place, F.lit(True).alias("listed")), place, "full_outer")
+    complete = F.col("listed").isNotNull() & F.col("record_type").isNotNull()
+    lost = F.raise_error(F.concat(F.lit("the archive and its index differ at byte "), F.col("offset").cast("string"), F.lit(" of "), F.col("file")))
+    return both.withColumn("record_type", F.when(complete, F.col("record_type")).otherwise(lost)).drop(*place, "listed")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
