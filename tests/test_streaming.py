@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scriptorium.operators import messages as msg, stats
-from scriptorium.plans import ingest
+from scriptorium.plans import ingest, jobs
 from scriptorium.sinks import text_dump
 from scriptorium.sources.files import read_file_table
 from scriptorium.sources.topic import read_topic
@@ -270,3 +270,19 @@ def test_live_report_starts_before_the_first_file(spark, tmp_path):
         report.stop()
     rows = streams.read_window_statistics(spark, f"{out}/stats").where("stat = 'name'").collect()
     assert [(r.group_key, r.n) for r in rows] == [("a.txt", 1)]
+
+
+@pytest.mark.parametrize("job", [
+    jobs.report_by_batch,
+])
+def test_table_stored_as_a_folder_gives_the_same_rows(spark, tmp_path, job):
+    # Made-up documents for the test.
+    docs = [(1, "we are here", "scan.pdf"), (2, "b b", "b.txt"), (5000, "again", "scan.pdf")]
+    one, parts = tmp_path / "one", tmp_path / "parts"
+    one.mkdir()
+    (parts / "topic_messages.parquet").mkdir(parents=True)
+    _message_file(f"{one}/topic_messages.parquet", docs)
+    _message_file(f"{parts}/topic_messages.parquet/part-0.parquet", docs[:2])
+    _message_file(f"{parts}/topic_messages.parquet/part-1.parquet", docs[2:])
+    want, got = (sorted(map(repr, job(spark, str(tables)).collect())) for tables in (one, parts))
+    assert got == want != []
