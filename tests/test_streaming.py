@@ -290,3 +290,12 @@ def test_table_stored_as_a_folder_gives_the_same_rows(spark, tmp_path, job):
     _message_file(f"{parts}/topic_messages.parquet/part-1.parquet", docs[2:])
     want, got = (sorted(map(repr, job(spark, str(tables)).collect())) for tables in (one, parts))
     assert got == want != []
+
+
+def test_file_table_stored_as_a_folder_is_ingested(spark, tmp_path):
+    table = tmp_path / "doc_files.parquet"
+    for n in range(2):
+        spark.sql(f"SELECT '{jobs.INBOX}/{n}.txt' path, timestamp'2026-03-02' modification_time, 7L length, binary('made up') content") \
+            .write.mode("append").parquet(str(table))
+    rows = jobs.stream_ingest_directory(spark, str(tmp_path)).collect()
+    assert sorted((r.resource_name, r.text.strip()) for r in rows) == [("0.txt", "made up"), ("1.txt", "made up")]
