@@ -50,7 +50,8 @@ def match_searches(records: DataFrame, searches: DataFrame) -> DataFrame:
     place = [*MESSAGE_ID, "key", "resource_name", "arrival_ts"]
     terms = records.select(*MESSAGE_ID, "key", metadata_value("metadata", "resourceName").alias("resource_name"),
                            F.col("timestamp").alias("arrival_ts"), F.inline_outer(F.concat(words, values)))
-    looked_for = searches.withColumnsRenamed({"name": "wanted_name", "value": "wanted_value"})
+    # The searches are a short list; the terms of a batch can be too many to broadcast.
+    looked_for = F.broadcast(searches.withColumnsRenamed({"name": "wanted_name", "value": "wanted_value"}))
     same = F.col("name").eqNullSafe(F.col("wanted_name")) & (F.col("value") == F.col("wanted_value"))
     found = terms.join(looked_for, same).groupBy("search", "needed", *place).agg(F.count("*").alias("found"))
     return found.where(F.col("found") == F.col("needed")).select("search", *place[1:])

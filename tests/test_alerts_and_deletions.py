@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scriptorium.plans import jobs
 from scriptorium.sinks import archive
 from scriptorium.sources.topic import read_topic
-from scriptorium.streaming.alerts import SavedSearch, read_alerts, stream_search_alerts
+from scriptorium.streaming.alerts import SavedSearch, match_searches, read_alerts, stream_search_alerts
 from tests.brute import distinct, first, load, reason, records, tokens
 
 
@@ -57,3 +57,13 @@ def test_deleted_files_are_retired_once(spark, tables, scratch):
     assert deletions.where("value is null").count() == len(want)
     stored = spark.read.parquet(f"{tables}/doc_files.parquet")
     assert archive.deleted_files(messages.union(deletions), stored).count() == 0
+
+
+def test_only_the_searches_are_broadcast(spark, capsys):
+    # A made-up document whose terms look few to the optimizer, and searches that look many.
+    records = spark.sql("SELECT 't' topic, 0 partition, 1L offset, 'k' key, timestamp'2026-03-02' timestamp, 'a b' text, map('n', array('v')) metadata")
+    searches = spark.sparkContext.parallelize([(None, "a", "s", 1)]).toDF("name string, value string, search string, needed int")
+    found = match_searches(records, searches)
+    found.explain()
+    assert "BuildRight" in (plan := capsys.readouterr().out) and "BuildLeft" not in plan
+    assert [(r.search, r.offset) for r in found.collect()] == [("s", 1)]
