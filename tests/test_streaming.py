@@ -280,6 +280,7 @@ def test_live_report_starts_before_the_first_file(spark, tmp_path):
     jobs.stream_document_statistics,
     jobs.stream_search_alerts,
     jobs.stream_topic,
+    jobs.watermarked_window_stats,
 ])
 def test_table_stored_as_a_folder_gives_the_same_rows(spark, tmp_path, job):
     # Made-up documents for the test.
