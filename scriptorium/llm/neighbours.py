@@ -64,6 +64,8 @@ def _search(index: DataFrame, asked: DataFrame, k: int, tables: int, probes: int
     key = ["dim", "code"]
     sizes = index.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("is")).join(
         asked.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("js")), key)
+    # One row a bucket; the vectors, of which each table has a copy, look small to the optimizer.
+    sizes = F.broadcast(sizes)
     # Each block of a bucket's vectors meets each block of its queries.
     own = F.pmod(F.xxhash64("id"), F.col("of")).cast("int")
     index = (index.join(sizes, key).withColumn("of", F.col("is")).withColumn("i", own)
