@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..shipping import ship_by_value
@@ -43,10 +43,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     others = F.struct(*[F.col(c) for c in docs.columns if c != text_col]).alias("others")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), others)
     runs = rows.select("id", "text").filter("id is not null").mapInArrow(_digests(min_words), "id long, digest long")
-    shared = (runs.groupBy("digest").agg(F.min("id").alias("owner"), F.max("id").alias("last"))
-              .filter("owner < last").select("digest", "owner"))
-    repeats = saved(runs.join(small(saved(shared, "shared-runs")), "digest").filter("id > owner")
-                    .groupBy("id").agg(F.collect_set("digest").alias("repeats")), "repeats")
+    # Runs outnumber documents by far, so they are made and moved only once.
+    owned = runs.withColumn("owner", F.min("id").over(Window.partitionBy("digest")))
+    repeats = saved(owned.filter("id > owner").groupBy("id").agg(F.collect_set("digest").alias("repeats")), "repeats")
     affected = small(repeats.select("id"))
     kind = f"others {rows.schema['others'].dataType.simpleString()}, text string, removed array<struct<start: long, end: long>>"
     # Only texts that lose something have to meet their repeats.
@@ -63,7 +62,9 @@ def _digests(min_words: int):
             for low, high in texts.chunks(batch["text"]):
                 _, _, _, first, digests = cut(batch["text"].slice(low, high - low))
                 ids = batch["id"].to_numpy(zero_copy_only=False)[low:high]
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, np.diff(first))), pa.array(digests)], ["id", "digest"])
+                runs = pa.table({"id": np.repeat(ids, np.diff(first)), "digest": digests})
+                # A line that a document repeats counts once, so no digest has more rows than there are documents.
+                yield from runs.group_by(["id", "digest"], use_threads=False).aggregate([]).to_batches()
     return run
 
 

@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +128,19 @@ def test_repeated_passages_are_found_whatever_the_white_space(spark):
     assert all((len(_words(got[k])) < 100) == (k >= 15) for k in got)
 
 
+def test_texts_are_cut_only_once_to_find_repeats(spark, monkeypatch):
+    plans, saved = [], repeated_passages.saved
+    monkeypatch.setattr(repeated_passages, "saved", lambda df, name: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or saved(df, name))
+    repeated_passages.remove_repeated_passages(_docs(spark, [_prose(5, 90), f"{_prose(5, 90)} {_prose(6, 30)}"]))
+    assert sum(plan.count("MapInArrow") for plan in plans) == 1
+
+
+def test_a_passage_that_a_document_repeats_counts_once():
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2], "text": [f"{_prose(5, 90)} " * 50, ""]})
+    runs = [tuple(r.values()) for out in repeated_passages._digests(20)([batch]) for r in out.to_pylist()]
+    assert runs and len(runs) == len(set(runs))
+
+
 def test_phrases_known_from_several_documents_stay(spark):
     words = _prose(7, 120).split()
     known = [" ".join(words[k:k + 15]) for k in range(0, 110, 5)]
