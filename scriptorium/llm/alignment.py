@@ -1,9 +1,8 @@
 """Align the tokens of two tokenizers over the same texts.
 
-Both tokenizers encode the whole text.  Where a token of each ends at the same byte
-and the next ones both begin with a space, the text falls into windows.  Windows are
-mostly single words that come again and again, so each pair of id sequences is
-aligned once and remembered.
+Both tokenizers encode the whole text.  Their tokens cover the same bytes, so the places
+where tokens end say which ones share bytes and which end together.  That is worked out
+for the tokens of many texts at once, as numpy arrays.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from . import texts
 from .tables import saved
 from .tokens import Encoder, Vocabulary, read_vocabulary
 
-#: Windows that a task remembers before it starts anew.
-REMEMBERED = 100_000
 #: Bytes of text aligned at a time.
 CHUNK_BYTES = 1_000_000
 #: Linked id pairs up to this number are sent to every task (about 100 MB), else joined.
@@ -92,12 +89,10 @@ class Aligner:
             self.bytes_a[k] = token
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if pieces.is_byte(k) else piece.replace("▁", " ").encode()
                         for k, piece in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))]
-        self.length_a, self.length_b = ([len(t) for t in table] for table in (self.bytes_a, self.bytes_b))
-        self.lengths = np.array(self.length_a), np.array(self.length_b)
-        self.spaced = [np.array([t[:1] == b" " for t in table]) for table in (self.bytes_a, self.bytes_b)]
-        self.name = [str(k) for k in range(max(len(self.bytes_a), len(self.bytes_b)))]
-        self.powers = texts.WordFinder()
-        self.known: dict[tuple, tuple[str, list[int]]] = {}
+        self.lengths = [np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b)]
+        #: Each id as text, four times: before another of its group, before the other
+        #: tokenizer's ids, before another group, and at the end.
+        self.names = pa.array([f"{k}{mark}" for k in range(max(map(len, self.lengths))) for mark in (",", "|", ";", "")])
 
     def __call__(self, some: list[str | None]) -> dict[str, pa.Array]:
         n_a, n_b = np.zeros((2, len(some)), np.int64)
@@ -111,64 +106,31 @@ class Aligner:
                 ids_a.append(a.astype(np.int64))
                 ids_b.append(np.array(b, np.int64))
         a, b = np.concatenate(ids_a), np.concatenate(ids_b)
-        # All texts end, and begin with a space, in both, so they part windows too.
-        _, at_a, at_b = np.intersect1d(np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b]), assume_unique=True, return_indices=True)
-        anchors = np.ones(len(at_a), bool)
-        anchors[:-1] = self.spaced[0][a[at_a[:-1] + 1]] & self.spaced[1][b[at_b[:-1] + 1]]
-        ends_a, ends_b = at_a[anchors] + 1, at_b[anchors] + 1
-        starts_a, starts_b = np.append(0, ends_a)[:-1], np.append(0, ends_b)[:-1]
-        _, one, window = np.unique(self._hashes(a, starts_a, ends_a) * np.uint64(texts.BASE) + self._hashes(b, starts_b, ends_b),
-                                   return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        found, ids_a, ids_b = [], tuple(a.tolist()), tuple(b.tolist())
-        for i, j, k, m in zip(*[x[one].tolist() for x in (starts_a, ends_a, starts_b, ends_b)]):
-            key = ids_a[i:j], ids_b[k:m]
-            if key not in self.known:
-                self.known[key] = self.align(*key)
-            found.append(self.known[key])
-        groups, links = np.array([own for own, _ in found], object), np.array([k for _, own in found for k in own], np.int64)
-        sizes = np.array([len(own) for _, own in found], np.int64)
-        begins = np.cumsum(sizes) - sizes
-        last_a = np.cumsum(n_a)
-        windows = np.append(0, np.searchsorted(ends_a, last_a, "right"))
-        text, pairs, times = [], [], []
-        for low, high in zip(windows[:-1], windows[1:], strict=True):
-            own = window[low:high]
-            text.append(";".join(groups[own]))
-            size = sizes[own]
-            at = np.arange(size.sum()) + np.repeat(begins[own] - (np.cumsum(size) - size), size)
-            for out, values in zip((pairs, times), np.unique(links[at], return_counts=True), strict=True):
-                out.append(values)
-        parts = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
-        sums = np.diff(np.append(0, np.searchsorted(at_a, last_a)))
-        return {"n_a": pa.array(n_a), "n_b": pa.array(n_b), "n_groups": pa.array(sums), "n_links": pa.array([int(t.sum()) for t in times], pa.int64()),
-                "groups": pa.array(text, pa.string()), "pairs": pa.ListArray.from_arrays(parts, pa.array(np.concatenate(pairs))),
-                "times": pa.ListArray.from_arrays(parts, pa.array(np.concatenate(times)))}
-
-    def _hashes(self, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        if len(ids) > len(self.powers.powers):
-            self.powers.grow(len(ids))
-        sums = np.zeros(len(ids) + 1, np.uint64)
-        np.cumsum(texts.mix(ids.astype(np.uint64) + np.uint64(1)) * self.powers.powers[:len(ids)], out=sums[1:])
-        return texts.mix((sums[ends] - sums[starts]) * self.powers.inverses[starts])
-
-    def align(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, list[int]]:
-        """The groups and links of one window, whose tokens cover the same bytes."""
-        name, groups, links, i, j, first_a, first_b = self.name, [], [], 0, 0, 0, 0
-        ahead = self.length_a[a[0]] - self.length_b[b[0]]
-        while True:
-            links.append((a[i] << 32) + b[j])
-            if ahead < 0:
-                i += 1
-                ahead += self.length_a[a[i]]
-            elif ahead > 0:
-                j += 1
-                ahead -= self.length_b[b[j]]
-            else:
-                i, j = i + 1, j + 1
-                groups.append(f"{','.join([name[k] for k in a[first_a:i]])}|{','.join([name[k] for k in b[first_b:j]])}")
-                if i == len(a):
-                    return ";".join(groups), links
-                first_a, first_b = i, j
-                ahead = self.length_a[a[i]] - self.length_b[b[j]]
+        ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
+        # From one end to the next, whosever they are, the bytes belong to one token of each: a link.
+        ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        ends = ends[np.diff(ends, prepend=0) > 0]
+        link_a, link_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+        text_of = np.repeat(np.arange(len(some)), n_a)
+        links, times = np.unique((text_of[link_a] * len(self.bytes_a) + a[link_a]) * len(self.bytes_b) + b[link_b], return_counts=True)
+        links, pair_b = np.divmod(links, len(self.bytes_b))
+        owner, pair_a = np.divmod(links, len(self.bytes_a))
+        parts = pa.array(np.searchsorted(owner, np.arange(len(some) + 1)), pa.int32())
+        _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+        return {"n_a": pa.array(n_a), "n_b": pa.array(n_b), "n_groups": pa.array(np.bincount(text_of[last_a], minlength=len(some))),
+                "n_links": pa.array(np.bincount(text_of[link_a], minlength=len(some))), "groups": self._written(a, b, last_a, last_b, n_a, n_b),
+                "pairs": pa.ListArray.from_arrays(parts, pa.array((pair_a << 32) + pair_b)), "times": pa.ListArray.from_arrays(parts, pa.array(times))}
+
+    def _written(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> pa.Array:
+        """The groups of each text, given the last token of each group."""
+        mark_a, mark_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        mark_a[last_a], mark_b[last_b] = 1, 2
+        mark_b[np.cumsum(n_b)[n_b > 0] - 1] = 3
+        # A group's tokens of A stand behind all earlier ones of B, and its tokens of B behind its own of A.
+        names = np.zeros(len(a) + len(b), np.int64)
+        names[np.arange(len(a)) + np.repeat(np.append(0, last_b + 1)[:-1], np.diff(last_a, prepend=-1))] = a * 4 + mark_a
+        names[np.arange(len(b)) + np.repeat(last_a + 1, np.diff(last_b, prepend=-1))] = b * 4 + mark_b
+        # The chosen names lie end to end in memory; only where texts begin is new.
+        written = self.names.take(pa.array(names))
+        begins = texts.text_offsets(written)[np.append(0, np.cumsum(n_a + n_b))].astype(np.int32)
+        return pa.StringArray.from_buffers(len(n_a), pa.py_buffer(begins), written.buffers()[2] or pa.py_buffer(b""))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import sys
 from collections import Counter
 
 import pytest
@@ -68,6 +69,24 @@ def test_alignment_equals_a_plain_version(spark, monkeypatch, broadcast):
             len(a), len(b), len(groups), len(links), sum(counts[p] == most[p[0]] for p in links), sum(counts[p] for p in links)]
 
 
+def test_aligning_takes_no_python_calls_for_each_new_word():
+    byte_file, piece_file = _files()
+    with open(piece_file, "rb") as f:
+        align = alignment.Aligner(tokens.read_vocabulary(byte_file), f.read())
+    rng, calls = random.Random(6), []
+    align(["warm up"])
+    for n in (100, 10_000):  # made-up words, hardly any of them twice
+        text = " ".join("".join(rng.choices("abcdefghij", k=8)) for _ in range(n))
+        seen = Counter()
+        sys.setprofile(lambda frame, event, arg, seen=seen: seen.update([event]))
+        try:
+            align([text])
+        finally:
+            sys.setprofile(None)
+        calls.append(seen["call"])
+    assert calls[1] < calls[0] + 100
+
+
 def test_alignment_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.weigh_links(alignment.align_tokens(docs, *_files())).count() == 0
