build_search_index: count each document's words once and shuffle the entries once

Symptom: Building and reading the index read its table of words three times, and the words of every document were counted twice.
Evidence: Splitting the words into sorted ranges first samples them, which decoded and counted all texts again (30 s of task time over 36,000 messages). The lengths of documents were added up from the table just written, and reading the index scanned and shuffled it twice.
Fix: The counted words are kept on disk during a merge and serve the sampling, the write and the lengths. Both uses of the entries in a read need the same columns, so Spark shares their scan and shuffle.
Effect: at 1 GB of input CPU 1172 -> 1018 s, shuffle 3.89 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 4.28 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 7648 -> 5915 s, shuffle 45.51 -> 34.88 GB, spill 0.00 -> 0.00 GB, read 23.20 -> 19.63 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1130 -> 1053 s, shuffle 3.89 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 4.28 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from scriptorium.functions.text import with_token_counts
 from scriptorium.schemas import MESSAGE_ID
@@ -35,14 +36,18 @@ def merge_into_index(spark: SparkSession, index_dir: str, messages: DataFrame) -
     places = _newest(_keyed_places(messages)).checkpoint(eager=True)
     # The outer generator keeps filters from being pushed below the counting.
     counted = with_token_counts(_with_texts(places, messages).select("path", "text"))
-    words = counted.select("path", F.inline_outer("counts")).where(F.col("word") != "")
-    words.select("word", "path", "n", F.lit(merge).alias("merge")) \
-        .repartitionByRange("word", "path").sortWithinPartitions("word", "path") \
-        .write.mode("append").parquet(f"{index_dir}/words")
-    lengths = spark.read.parquet(f"{index_dir}/words").where(F.col("merge") == merge).groupBy("path").agg(F.sum("n").alias("length"))
-    places.join(lengths, "path", "left").select(
-        "path", *MESSAGE_ID, "updated_at", F.lit(merge).alias("merge"), F.coalesce("length", F.lit(0)).cast("bigint").alias("length")) \
-        .write.mode("append").parquet(f"{index_dir}/documents")
+    # Read three times: to sample the ranges of words, to write them, and for the lengths.
+    words = counted.select("path", F.inline_outer("counts")).where(F.col("word") != "").persist(StorageLevel.DISK_ONLY)
+    try:
+        words.select("word", "path", "n", F.lit(merge).alias("merge")) \
+            .repartitionByRange("word", "path").sortWithinPartitions("word", "path") \
+            .write.mode("append").parquet(f"{index_dir}/words")
+        lengths = words.groupBy("path").agg(F.sum("n").alias("length"))
+        places.join(lengths, "path", "left").select(
+            "path", *MESSAGE_ID, "updated_at", F.lit(merge).alias("merge"), F.coalesce("length", F.lit(0)).cast("bigint").alias("length")) \
+            .write.mode("append").parquet(f"{index_dir}/documents")
+    finally:
+        words.unpersist()
 
 
 def _weighed(spark: SparkSession, index_dir: str, wanted: Column | None = None) -> DataFrame:
@@ -51,7 +56,9 @@ def _weighed(spark: SparkSession, index_dir: str, wanted: Column | None = None)
     entries = spark.read.parquet(f"{index_dir}/words")
     entries = entries if wanted is None else entries.where(wanted)
     current = entries.join(documents, ["path", "merge"])
-    holding = current.groupBy("word").agg(F.count("*").alias("holding"))
+    # Counts n, which is never null, so that both uses of the entries need the same
+    # columns and share one scan and one shuffle.
+    holding = current.groupBy("word").agg(F.count("n").alias("holding"))
     rarity = F.log(1 + (total - F.col("holding") + 0.5) / (F.col("holding") + 0.5))
     length = 1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / F.lit(mean or 1.0)
     weight = rarity * (SATURATION + 1) * F.col("n") / (F.col("n") + SATURATION * length)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import math
+import re
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from scriptorium.plans import jobs
+from scriptorium.schemas import MESSAGES
 from scriptorium.sinks import change_log, search_index
 from scriptorium.sources.topic import read_topic
 from tests.brute import records
@@ -58,6 +62,41 @@ def test_search_finds_the_newest_versions_first_by_weight(spark, data_dir, scrat
     assert [r["score"] for r in got] == sorted((r["score"] for r in got), reverse=True)
 
 
+def test_words_of_a_text_are_counted_once_in_a_merge(spark, scratch, monkeypatch):
+    # Made-up documents for the test; one has no path, two have no words.
+    sent = [("a", "x y x"), ("b", " \n"), ("b", "y  z"), ("data", "x"), ("c", "")]
+    rows = [(key, json.dumps({"text": text, "metadata": {}}).encode(), "t", 0, k, datetime(2026, 3, 2, 0, 0, k), 0) for k, (key, text) in enumerate(sent)]
+    messages = spark.createDataFrame([*rows, rows[0]], MESSAGES)
+    counted, count = spark.sparkContext.accumulator(0), search_index.with_token_counts
+
+    @F.udf("string")
+    def seen(text):
+        counted.add(1)
+        return text
+
+    monkeypatch.setattr(search_index, "with_token_counts", lambda df: count(df.withColumn("text", seen.asNondeterministic()("text"))))
+    search_index.merge_into_index(spark, scratch + "/index", messages)
+    assert counted.value == 3
+    assert {(r["path"], r["length"]) for r in spark.read.parquet(scratch + "/index/documents").collect()} == {("a", 3), ("b", 2), ("c", 0)}
+    got = search_index.read_index(spark, scratch + "/index").collect()
+    assert sorted((r["word"], r["path"], r["n"]) for r in got) == [("x", "a", 2), ("y", "a", 1), ("y", "b", 1), ("z", "b", 1)]
+
+
+def test_reading_the_index_shuffles_its_words_once(spark, data_dir, scratch):
+    search_index.merge_into_index(spark, scratch + "/index", read_topic(spark, f"{data_dir}/sf0.01/topic_messages.parquet"))
+    # As for an index whose list of documents is too long for a broadcast.
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in large}
+    try:
+        for name, value in large.items():
+            spark.conf.set(name, value)
+        plan = search_index.read_index(spark, scratch + "/index")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(re.findall(r"FileScan parquet \[word#", plan)) == 1
+
+
 def _versions(tables):
     out = []
     for path, rows in _by_path(tables).items():
