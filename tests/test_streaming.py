@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scriptorium.operators import messages as msg, stats
-from scriptorium.plans import ingest, jobs
+from scriptorium.plans import ingest, jobs, report as reports
 from scriptorium.sinks import text_dump
 from scriptorium.sources.files import read_file_table
 from scriptorium.sources.topic import read_topic
@@ -195,6 +195,42 @@ def test_report_per_batch_skips_empty_batches(spark, scratch, capsys):
         ("format", None, 2)]
 
 
+def test_all_outputs_of_a_batch_share_its_counts(spark, tmp_path, monkeypatch, capsys):
+    # Made-up documents for the test.
+    folder = tmp_path / "topic"
+    folder.mkdir()
+    _message_file(f"{folder}/a.parquet", [(k, "b a b", f"{k % 2}.txt") for k in range(6)])
+    counted, windows = spark.sparkContext.accumulator(0), stats.with_window
+
+    @F.udf("string")
+    def seen(name):
+        counted.add(1)
+        return name
+
+    def watched(info, *length):
+        return windows(info.withColumn("resource_name", seen.asNondeterministic()("resource_name")), *length)
+
+    for module in (reports, streams):
+        monkeypatch.setattr(module, "with_window", watched)
+    streams.stream_document_statistics(spark, str(folder), f"{tmp_path}/out", f"{tmp_path}/ck", keep_reports=True)
+    assert counted.value == 6
+    assert "|        0.txt|    3|" in capsys.readouterr().out
+
+
+def test_words_of_the_first_document_need_no_sort_of_all_texts(spark):
+    # Made-up documents for the test: the first one by position comes last.
+    docs = spark.createDataFrame([(1, 0, "c"), (0, 7, "d"), (0, 5, "b a b")], "partition int, offset bigint, text string")
+    info = docs.select("*", *[F.lit(None).cast("string").alias(c) for c in ("resource_name", "author", "date_raw", "doc_format")],
+                       F.lit("2026-03-02").cast("timestamp").alias("arrival_ts"))
+    with reports.batch_counts(info) as (_, counts):
+        for found, words in ((info, [("a", 1), ("b", 2)]), (info.limit(0), [])):
+            batch = reports.batch_statistics(found, counts)
+            assert "rangepartitioning" not in batch._jdf.queryExecution().executedPlan().toString()
+            assert [(r.group_key, r.n) for r in batch.where("stat = 'first_doc_words'").collect()] == words
+        assert {(r.stat, r.group_key, r.n) for r in counts.collect()} == {
+            ("doc_count", None, 3), ("name", None, 3), ("author", None, 3), ("year", "0", 3), ("format", None, 3)}
+
+
 def test_watermark_drops_messages_behind_it(spark, scratch):
     import datetime as dt
     import os
